@@ -22,6 +22,8 @@ def duck(tables: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
@@ -47,15 +49,27 @@ def _norm(v):
         return float(v)
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
-    if isinstance(v, (list, tuple)) or (hasattr(v, "__iter__") and not isinstance(v, (str, bytes))):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "__iter__") and not isinstance(v, str)):
         return tuple(_norm(x) for x in v)
     return v
 
 
+def _missing_to_none(x):
+    if x is None or isinstance(x, (str, bytes, bytearray, memoryview, list, tuple, dict)):
+        return x
+    if hasattr(x, "__len__"):
+        return x
+    try:
+        # pandas shows SQL nulls of numeric columns as NaN on both sides.
+        return None if pd.isna(x) else x
+    except (TypeError, ValueError):
+        return x
+
+
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple, dict)) and not hasattr(x, "__len__") and pd.isna(x)) else x) for x in rec))
+        out.append(tuple(_norm(_missing_to_none(x)) for x in rec))
     return out
 
 

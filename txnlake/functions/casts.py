@@ -15,8 +15,8 @@ from txnlake.schema import AMOUNT_TYPE
 
 # Decimal or exponent notation, optional sign.
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Special floating-point values accepted for components.
-_SPECIAL = r"^(?i)[+-]?(nan|inf|infinity)$"
+# The same, or one of the special floating-point values accepted for components.
+_COMPONENT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
 # A plain integer or plain decimal; group 1 is the integer part.
 _PLAIN_DECIMAL = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
 
@@ -29,8 +29,7 @@ def _trimmed(col: Column | str) -> Column:
 def to_component(col: Column | str) -> Column:
     """Text to double: decimal or exponent notation, or NaN / Infinity / inf."""
     s = _trimmed(col)
-    ok = s.rlike(_NUMBER) | s.rlike(_SPECIAL)
-    return F.when(ok, s.try_cast("double"))
+    return F.when(s.rlike(_COMPONENT), s.try_cast("double"))
 
 
 def to_money(col: Column | str) -> Column:

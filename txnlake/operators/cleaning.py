@@ -36,11 +36,17 @@ def payload_flatten(bronze: DataFrame) -> DataFrame:
 
 
 def typed_casts(df: DataFrame) -> DataFrame:
-    """Components to double, Amount to decimal(18,2), Class to int; bad text to null."""
+    """Components to double, Amount to decimal(18,2), Class to int; bad text to null.
+
+    The typed row is produced by a one-row generator, for the same reason as
+    the parse: the validity filter that usually follows then reads the typed
+    columns instead of Catalyst copying all thirty casts into it.
+    """
     casts = {name: to_component(name) for name in COMPONENTS}
     casts["Amount"] = to_money("Amount")
     casts["Class"] = to_class("Class")
-    return df.withColumns(casts)
+    fields = [casts[c].alias(c) if c in casts else F.col(c) for c in df.columns]
+    return df.select(F.inline(F.array(F.struct(*fields))))
 
 
 def drop_invalid(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:

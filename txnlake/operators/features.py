@@ -62,12 +62,13 @@ def outlier_features(
     """z-score of Amount against statistics over ``stats_source`` (default: ``df``)
     and the high-amount flag.
 
-    The statistics are scalar subqueries: Spark computes them once and
-    broadcasts two numbers, with no join and no driver round trip.
+    The statistics are one scalar subquery: Spark computes them in one
+    aggregation and hands each row two numbers, with no join and no driver
+    round trip.
     """
     stats = amount_stats(stats_source if stats_source is not None else df)
-    mean = stats.select("mean_amount").scalar()
-    sd = stats.select("stddev_amount").scalar()
+    both = stats.select(F.struct("mean_amount", "stddev_amount")).scalar()
+    mean, sd = both.getField("mean_amount"), both.getField("stddev_amount")
     scored = df.withColumn("amount_zscore", zscore("Amount", mean, sd))
     return scored.withColumn("is_high_amount", high_amount_flag("amount_zscore", threshold))
 

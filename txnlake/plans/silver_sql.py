@@ -7,8 +7,7 @@ with a plain single-node reading of the same rules.
 """
 
 # Text forms accepted for components: decimal or exponent notation, or special values.
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_SPECIAL = r"^(?i)[+-]?(nan|inf|infinity)$"
+_COMPONENT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
 
 # Silver rows before features: parse, type, validate, deduplicate.
 SILVER_ROWS_CTE = r"""
@@ -37,7 +36,7 @@ typed AS (
   SELECT
     "Time",
 """ + "".join(
-    f"""    CASE WHEN regexp_matches(trim(V{i}), '{_NUMBER}') OR regexp_matches(trim(V{i}), '{_SPECIAL}')
+    f"""    CASE WHEN regexp_matches(trim(V{i}), '{_COMPONENT}')
       THEN TRY_CAST(trim(V{i}) AS DOUBLE) END AS V{i},
 """ for i in range(1, 29)) + r"""    CASE WHEN regexp_matches(trim(Amount), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
       THEN TRY_CAST(trim(Amount) AS DECIMAL(18,2)) END AS Amount,

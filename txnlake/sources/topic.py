@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -57,35 +57,38 @@ def _existing_offsets(spark: SparkSession, topic: Topic) -> DataFrame:
 def publish(values: DataFrame, topic: Topic) -> int:
     """Write each row's ``value`` text as one record with a null key.
 
-    Returns the number of records written, counted while writing.
+    The rows are first fixed in the shared checkpoint folder, so the records
+    written, and the count returned, come from one materialisation even if
+    tasks are retried.
     """
-    sent = Observation("events_sent")
-    records = values.select(F.col("value").cast("string").alias("value")).observe(
-        sent, F.count(F.lit(1)).alias("events_sent")
+    records = reliable_checkpoint(
+        values.select(F.col("value").cast("string").alias("value")).withColumn(
+            "_row", F.monotonically_increasing_id()
+        )
     )
+    sent = records.count()
     if topic.servers:
         (
-            records.write.format("kafka")
+            records.select("value")
+            .write.format("kafka")
             .option("kafka.bootstrap.servers", topic.servers)
             .option("topic", topic.name)
             .option("kafka.acks", "all")
             .save()
         )
     else:
-        _append_records(records, topic)
-    return int(sent.get.get("events_sent", 0))
+        _offline_records(records, topic).write.mode("append").parquet(topic.location)
+    return sent
 
 
-def _append_records(records: DataFrame, topic: Topic) -> None:
+def _offline_records(records: DataFrame, topic: Topic) -> DataFrame:
     """Offline publish: spread records over partitions and give them offsets.
 
     Partitions come from a hash of the payload; offsets are exact positions
     within each partition, continuing after the records already there.
     """
     spark = records.sparkSession
-    # Fix the rows once: event ids and publish times upstream are random.
-    fixed = reliable_checkpoint(records.withColumn("_row", F.monotonically_increasing_id()))
-    keyed = fixed.withColumn(
+    keyed = records.withColumn(
         "partition", F.pmod(F.xxhash64("value", "_row"), F.lit(topic.partitions)).cast("int")
     )
     indexed = with_global_index(keyed, [F.col("partition").asc(), F.col("_row").asc()], "_seq")
@@ -96,7 +99,7 @@ def _append_records(records: DataFrame, topic: Topic) -> None:
         .join(nxt, "partition", "left")
         .withColumn("offset", F.coalesce("_next", F.lit(0)) + F.col("_seq") - F.col("_first"))
     )
-    out = placed.select(
+    return placed.select(
         F.lit(None).cast("binary").alias("key"),
         F.encode("value", "UTF-8").alias("value"),
         F.lit(topic.name).alias("topic"),
@@ -105,7 +108,6 @@ def _append_records(records: DataFrame, topic: Topic) -> None:
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    out.write.mode("append").parquet(topic.location)
 
 
 def _reader(spark: SparkSession, topic: Topic, stream: bool, max_per_trigger: int | None):
