@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.functions.casts import to_class, to_component, to_money
+from txnlake.session import ensure_parallelism
 from txnlake.schema import AUDIT_COLUMNS, COMPONENTS, PAYLOAD_FIELDS, REQUIRED_COLUMNS, payload_schema
 
 
@@ -91,7 +92,8 @@ def dedup_by_event_id(df: DataFrame) -> DataFrame:
 def clean_events(bronze: DataFrame) -> DataFrame:
     """Bronze rows to Silver rows before features: parse, type, validate, dedup."""
     return (
-        bronze.transform(payload_flatten)
+        ensure_parallelism(bronze)
+        .transform(payload_flatten)
         .transform(typed_casts)
         .transform(drop_invalid)
         .transform(dedup_by_event_id)

@@ -45,7 +45,7 @@ def amount_stats(df: DataFrame) -> DataFrame:
 
 
 def rolling_avg_amount(
-    df: DataFrame, frame_rows: int = ROLLING_WINDOW_ROWS, block_rows: int = 100_000
+    df: DataFrame, frame_rows: int = ROLLING_WINDOW_ROWS, block_rows: int | None = None
 ) -> DataFrame:
     """Mean Amount over each row and the rows just before it in one global
     sequence: event_timestamp text ascending, then event_id, nulls first."""
@@ -73,7 +73,7 @@ def outlier_features(
     return scored.withColumn("is_high_amount", high_amount_flag("amount_zscore", threshold))
 
 
-def silver_features(rows: DataFrame, block_rows: int = 100_000) -> DataFrame:
+def silver_features(rows: DataFrame, block_rows: int | None = None) -> DataFrame:
     """All eight Silver features over deduplicated rows."""
     return (
         rows.transform(temporal_features)

@@ -18,7 +18,7 @@ from txnlake.schema import SILVER_COLUMNS
 from txnlake.sources.tables import DEFAULT_FORMAT, bronze_scan, overwrite_table
 
 
-def build_silver(bronze: DataFrame, block_rows: int = 100_000) -> DataFrame:
+def build_silver(bronze: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Bronze rows to the 44-column Silver table."""
     rows = clean_events(bronze)
     return silver_features(rows, block_rows=block_rows).select(*SILVER_COLUMNS)
