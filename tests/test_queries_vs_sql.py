@@ -47,6 +47,9 @@ CASES = [
     ("select_best_model", g.select_best_model_query, GS.SELECT_BEST_MODEL_SQL),
     ("model_metrics_panel", g.model_metrics_panel_query, GS.MODEL_METRICS_PANEL_SQL),
     ("event_stream_source", t.event_stream_source_query, XS.EVENT_STREAM_SOURCE_SQL),
+    ("late_arrivals", g.late_arrivals_query, GS.LATE_ARRIVALS_SQL),
+    ("ingest_batches", g.ingest_batches_query, GS.INGEST_BATCHES_SQL),
+    ("model_version_comparison", g.model_version_comparison_query, GS.MODEL_VERSION_COMPARISON_SQL),
 ]
 
 CLOCK = ("_ingested_at",)

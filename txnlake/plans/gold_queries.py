@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.models import evaluation, runs
-from txnlake.operators import aggregates, checks, dashboard, diagnostics, features, scores
+from txnlake.operators import aggregates, checks, dashboard, diagnostics, features, monitoring, scores
 from txnlake.plans import gold
 from txnlake.plans.silver_queries import bronze, silver, silver_rows
 from txnlake.schema import DEFAULT_EXPERIMENT, DEFAULT_MODEL_VERSION
@@ -170,3 +170,21 @@ def gold_job_query(
     return gold.build_gold(
         spark, silver(spark, tables), score_records(spark, tables), root, model_version
     )
+
+
+def late_arrivals_query(spark: SparkSession, tables: str) -> DataFrame:
+    """Bronze rows by partition and how long after their event time they reached the topic."""
+    return monitoring.late_arrivals(bronze(spark, tables))
+
+
+def ingest_batches_query(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows, records and waits per Bronze ingest batch."""
+    return monitoring.ingest_batches(bronze(spark, tables))
+
+
+def model_version_comparison_query(spark: SparkSession, tables: str) -> DataFrame:
+    """Every model version's confusion metrics and AUC on the Silver events it scored."""
+    rows = silver_rows(spark, tables)
+    latest = scores.latest_scores(score_records(spark, tables))
+    scored = rows.join(latest.select("event_id", "model_version", "fraud_probability", "fraud_label"), "event_id")
+    return monitoring.model_version_comparison(scored)

@@ -212,3 +212,79 @@ SELECT run_id, model_type, model_version, started_at, "precision", recall, f1, r
   coalesce(run_id = (SELECT max(run_id) FROM best), false) AS is_best
 FROM (SELECT DISTINCT ON (run_id) * FROM model_runs) WHERE status = 'FINISHED'
 """
+
+_ISO = (
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,6}))?)?"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+)
+
+
+def _event_ts(text: str) -> str:
+    """SQL for the UTC instant (a naive timestamp) of ISO-8601 ``text``."""
+    def part(i: int) -> str:
+        return f"regexp_extract({text}, '{_ISO}', {i})"
+
+    zone = part(4)
+    offset = (
+        f"CASE WHEN {zone} IN ('', 'Z') THEN INTERVAL 0 MINUTE ELSE "
+        f"(CASE WHEN substr({zone}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
+        f"(CAST(substr({zone}, 2, 2) AS INTEGER) * 60 + CAST(substr({zone}, 5, 2) AS INTEGER)) * INTERVAL 1 MINUTE END"
+    )
+    clock = f"CASE WHEN {part(2)} = '' THEN '00:00:00' ELSE {part(2)} END"
+    naive = f"try_strptime({part(1)} || ' ' || {clock} || '.' || rpad({part(3)}, 6, '0'), '%Y-%m-%d %H:%M:%S.%f')"
+    return f"CASE WHEN regexp_matches({text}, '{_ISO}') THEN {naive} - {offset} END"
+
+
+LATE_ARRIVALS_SQL = f"""
+WITH t AS (
+  SELECT _kafka_partition, kafka_timestamp,
+    {_event_ts("(CASE WHEN json_valid(value) THEN value->>'$.event_timestamp' END)")} AS event_ts
+  FROM bronze_landed
+), l AS (
+  SELECT _kafka_partition, (epoch_us(kafka_timestamp) - epoch_us(event_ts)) / 1000000.0 AS lag_seconds FROM t
+)
+SELECT _kafka_partition,
+  CASE WHEN lag_seconds IS NULL THEN 'unparsed' WHEN lag_seconds < 0 THEN 'ahead'
+       WHEN lag_seconds < 60 THEN 'under_1m' WHEN lag_seconds < 600 THEN '1m_10m'
+       WHEN lag_seconds < 3600 THEN '10m_1h' WHEN lag_seconds < 21600 THEN '1h_6h'
+       WHEN lag_seconds < 129600 THEN '6h_36h' ELSE 'over_36h' END AS lag_band,
+  CAST(count(*) AS BIGINT) AS rows, max(lag_seconds) AS max_lag_seconds
+FROM l GROUP BY 1, 2
+"""
+
+INGEST_BATCHES_SQL = """
+SELECT _ingested_at, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(DISTINCT (topic, _kafka_partition, _kafka_offset)) AS BIGINT) AS distinct_records,
+  min(kafka_timestamp) AS first_kafka_timestamp, max(kafka_timestamp) AS last_kafka_timestamp,
+  max((epoch_us(_ingested_at) - epoch_us(kafka_timestamp)) / 1000000.0) AS max_wait_seconds
+FROM bronze_landed GROUP BY _ingested_at
+"""
+
+MODEL_VERSION_COMPARISON_SQL = SILVER_CTE + f""",
+scored AS (
+  SELECT s.event_id, s.Class, l.model_version, l.fraud_probability, l.fraud_label
+  FROM silver_rows s JOIN ({LATEST_SCORES_SQL}) l ON s.event_id = l.event_id
+), c AS (
+  SELECT model_version,
+    CAST(count(*) FILTER (WHERE Class = 1 AND fraud_label = 1) AS BIGINT) AS tp,
+    CAST(count(*) FILTER (WHERE Class <> 1 AND fraud_label = 1) AS BIGINT) AS fp,
+    CAST(count(*) FILTER (WHERE Class <> 1 AND fraud_label <> 1) AS BIGINT) AS tn,
+    CAST(count(*) FILTER (WHERE Class = 1 AND fraud_label <> 1) AS BIGINT) AS fn
+  FROM scored WHERE fraud_label IS NOT NULL GROUP BY model_version
+), pr AS (
+  SELECT *, CASE WHEN tp + fp = 0 THEN NULL ELSE tp / (tp + fp) END AS "precision",
+            CASE WHEN tp + fn = 0 THEN NULL ELSE tp / (tp + fn) END AS recall FROM c
+), r AS (
+  SELECT model_version, CASE WHEN Class = 1 THEN 1 ELSE 0 END AS pos,
+    rank() OVER (PARTITION BY model_version ORDER BY fraud_probability)
+      + (count(*) OVER (PARTITION BY model_version, fraud_probability) - 1) / 2.0 AS avg_rank
+  FROM scored WHERE fraud_probability IS NOT NULL
+), a AS (
+  SELECT model_version, sum(pos) AS p, count(*) - sum(pos) AS n,
+    sum(CASE WHEN pos = 1 THEN avg_rank END) AS rs FROM r GROUP BY model_version
+)
+SELECT coalesce(pr.model_version, a.model_version) AS model_version, tp, fp, tn, fn, "precision", recall,
+  CASE WHEN "precision" + recall = 0 THEN NULL ELSE 2 * "precision" * recall / ("precision" + recall) END AS f1,
+  CASE WHEN p = 0 OR n = 0 THEN NULL ELSE (rs - p * (p + 1) / 2.0) / (p * n) END AS roc_auc
+FROM pr FULL JOIN a ON pr.model_version = a.model_version
+"""
