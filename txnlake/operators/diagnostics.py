@@ -71,7 +71,11 @@ def dropped_row_counts(bronze: DataFrame) -> DataFrame:
 
 def redelivered_events(bronze: DataFrame) -> DataFrame:
     """Event ids found in more than one Bronze row, with copy counts, distinct
-    payloads and first and last broker times.  Validity plays no part."""
+    payloads and first and last broker times.  Validity plays no part.
+
+    Payloads are compared by their SHA-256 digest, so the distinct count
+    shuffles 32 bytes per copy instead of the payload text.
+    """
     parsed = bronze.select(
         parse_payload("value").getField("event_id").alias("event_id"), "value", "kafka_timestamp"
     ).filter(F.col("event_id").isNotNull())
@@ -79,7 +83,7 @@ def redelivered_events(bronze: DataFrame) -> DataFrame:
         parsed.groupBy("event_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("value").alias("distinct_payloads"),
+            F.count_distinct(F.sha2("value", 256)).alias("distinct_payloads"),
             F.min("kafka_timestamp").alias("first_kafka_timestamp"),
             F.max("kafka_timestamp").alias("last_kafka_timestamp"),
         )

@@ -18,7 +18,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from txnlake.operators.ordering import with_global_index
 from txnlake.schema import DEFAULT_TOPIC, TOPIC_SCHEMA
-from txnlake.session import reliable_checkpoint
 
 DEFAULT_PARTITIONS = 3
 
@@ -55,51 +54,48 @@ def _existing_offsets(spark: SparkSession, topic: Topic) -> DataFrame:
 
 
 def publish(values: DataFrame, topic: Topic) -> int:
-    """Write each row's ``value`` text as one record with a null key.
+    """Write each row's ``value`` text as one record with a null key; return
+    the number of records written.
 
-    The rows are first fixed in the shared checkpoint folder, so the records
-    written, and the count returned, come from one materialisation even if
-    tasks are retried.
+    Kafka: one write with full acknowledgement, then a count of the rows
+    written.  Offline: records get partitions and offsets from one
+    materialisation of the rows, which also fixes their random ids and times.
     """
-    records = reliable_checkpoint(
-        values.select(F.col("value").cast("string").alias("value")).withColumn(
-            "_row", F.monotonically_increasing_id()
-        )
-    )
-    sent = records.count()
+    records = values.select(F.col("value").cast("string").alias("value"))
     if topic.servers:
         (
-            records.select("value")
-            .write.format("kafka")
+            records.write.format("kafka")
             .option("kafka.bootstrap.servers", topic.servers)
             .option("topic", topic.name)
             .option("kafka.acks", "all")
             .save()
         )
-    else:
-        _offline_records(records, topic).write.mode("append").parquet(topic.location)
+        return records.count()
+    placed, sent = _offline_records(records, topic)
+    placed.write.mode("append").parquet(topic.location)
     return sent
 
 
-def _offline_records(records: DataFrame, topic: Topic) -> DataFrame:
+def _offline_records(records: DataFrame, topic: Topic) -> tuple[DataFrame, int]:
     """Offline publish: spread records over partitions and give them offsets.
 
     Partitions come from a hash of the payload; offsets are exact positions
     within each partition, continuing after the records already there.
     """
     spark = records.sparkSession
-    keyed = records.withColumn(
+    keyed = records.withColumn("_row", F.monotonically_increasing_id()).withColumn(
         "partition", F.pmod(F.xxhash64("value", "_row"), F.lit(topic.partitions)).cast("int")
     )
     indexed = with_global_index(keyed, [F.col("partition").asc(), F.col("_row").asc()], "_seq")
-    starts = indexed.groupBy("partition").agg(F.min("_seq").alias("_first"))
+    starts = indexed.groupBy("partition").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    sent = starts.agg(F.sum("_n")).first()[0] or 0
     nxt = _existing_offsets(spark, topic)
     placed = (
         indexed.join(starts, "partition")
         .join(nxt, "partition", "left")
         .withColumn("offset", F.coalesce("_next", F.lit(0)) + F.col("_seq") - F.col("_first"))
     )
-    return placed.select(
+    out = placed.select(
         F.lit(None).cast("binary").alias("key"),
         F.encode("value", "UTF-8").alias("value"),
         F.lit(topic.name).alias("topic"),
@@ -108,6 +104,7 @@ def _offline_records(records: DataFrame, topic: Topic) -> DataFrame:
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
+    return out, int(sent)
 
 
 def _reader(spark: SparkSession, topic: Topic, stream: bool, max_per_trigger: int | None):
