@@ -68,8 +68,9 @@ def outlier_features(
     """
     stats = amount_stats(stats_source if stats_source is not None else df)
     both = stats.select(F.struct("mean_amount", "stddev_amount")).scalar()
-    mean, sd = both.getField("mean_amount"), both.getField("stddev_amount")
-    scored = df.withColumn("amount_zscore", zscore("Amount", mean, sd))
+    with_stats = df.withColumn("_stats", both)
+    score = zscore("Amount", F.col("_stats.mean_amount"), F.col("_stats.stddev_amount"))
+    scored = with_stats.withColumn("amount_zscore", score).drop("_stats")
     return scored.withColumn("is_high_amount", high_amount_flag("amount_zscore", threshold))
 
 
