@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as the SQL, at sf0.01
+"""Each query with expected-result SQL returns the same rows as the SQL, at sf0.01
 and on the odd tables (nulls, repeated rows, repeated keys)."""
 
 import os

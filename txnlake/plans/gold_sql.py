@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the Gold, score, metric,
+"""SQL (DuckDB dialect) stating what the Gold, score, metric,
 check and dashboard queries return, over views named like the tables."""
 
 from txnlake.plans.silver_sql import SILVER_COLUMN_LIST, SILVER_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the Silver queries return.
+"""SQL (DuckDB dialect) stating what the Silver queries return.
 
 Tables are views named as in the tables folder (``bronze_landed`` ...).
 The statements state the rules directly, in one global window where the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the export and topic queries."""
+"""SQL (DuckDB dialect) stating the expected rows of the export and topic queries."""
 
 from txnlake.schema import EXPORT_FIELDS
 
