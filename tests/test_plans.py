@@ -43,3 +43,9 @@ def test_amount_statistics_are_a_scalar_subquery(spark, data_dir):
 def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = g.bronze_layer_checks_query(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:string,topic:string,_kafka_partition:int,_kafka_offset:bigint,kafka_timestamp:timestamp>" in plan or "_ingested_at" not in plan.split("ReadSchema")[-1]
+
+
+def test_bronze_diagnostics_parse_once(spark, data_dir):
+    df = g.dropped_row_counts_query(spark, os.path.join(data_dir, "sf0.001"))
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("from_json") == 1 and "json_object_keys" not in optimized

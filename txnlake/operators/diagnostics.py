@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.operators.cleaning import parse_payload, typed_casts
-from txnlake.schema import PAYLOAD_FIELDS, REQUIRED_COLUMNS
+from txnlake.schema import PAYLOAD_FIELDS, REQUIRED_COLUMNS, payload_schema
 
 DROP_REASONS = ("malformed", "missing", "bad_value", "duplicate", "kept")
 
 
+_CORRUPT = "_corrupt_record"
+
+
+def _parse_with_corrupt_flag(value: str = "value"):
+    """The payload fields plus the raw text when it is not one JSON object."""
+    schema = payload_schema().add(_CORRUPT, "string")
+    return F.from_json(F.col(value), schema, {"columnNameOfCorruptRecord": _CORRUPT})
+
+
 def _malformed(value: str = "value"):
     v = F.col(value)
     text = F.trim(v)
-    # A complete JSON object: json_object_keys is null for anything else,
-    # and the text must end where the object ends.
-    return v.isNull() | (text == "") | F.json_object_keys(v).isNull() | ~text.endswith("}")
+    # The text must also end where the object ends.
+    return v.isNull() | (text == "") | F.col(_CORRUPT).isNotNull() | ~text.endswith("}")
 
 
 def dropped_row_counts(bronze: DataFrame) -> DataFrame:
@@ -29,9 +37,9 @@ def dropped_row_counts(bronze: DataFrame) -> DataFrame:
     kept rows are exactly one per distinct valid event id (null ids share
     one), so duplicates are valid rows minus distinct valid ids.
     """
-    flat = bronze.select(
-        F.inline(F.array(parse_payload("value"))), _malformed().alias("_malformed")
-    ).select(*PAYLOAD_FIELDS, "_malformed")
+    flat = bronze.select(F.inline(F.array(_parse_with_corrupt_flag("value"))), "value").select(
+        *PAYLOAD_FIELDS, _malformed().alias("_malformed")
+    )
     missing = F.lit(False)
     for c in REQUIRED_COLUMNS:
         missing = missing | F.col(c).isNull()

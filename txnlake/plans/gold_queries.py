@@ -80,8 +80,13 @@ def gold_by_hour_approx_query(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def transaction_feed_query(spark: SparkSession, tables: str, k: int = 50) -> DataFrame:
-    """The k latest Silver transactions by event time."""
-    return dashboard.transaction_feed(features.with_event_ts(silver(spark, tables)), k)
+    """The k latest Silver transactions by event time.
+
+    The feed shows no rolling mean, so it is built from the Silver rows with
+    the bin and outlier features only.
+    """
+    rows = features.outlier_features(features.amount_features(silver_rows(spark, tables)))
+    return dashboard.transaction_feed(features.with_event_ts(rows), k)
 
 
 def fraud_distribution_query(
