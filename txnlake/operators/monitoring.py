@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.timestamps import parse_event_timestamp
+from txnlake.operators.aggregates import with_surrogate_keys
 from txnlake.operators.cleaning import parse_payload
 from txnlake.operators.ordering import with_global_index
 
@@ -112,3 +113,27 @@ def model_version_comparison(scored: DataFrame) -> DataFrame:
         scored.filter(F.col("fraud_probability").isNotNull()), "model_version", F.col("Class"), F.col("fraud_probability")
     ).select("model_version", "roc_auc")
     return conf.join(aucs, "model_version", "full")
+
+
+def customer_velocity(rows: DataFrame, width: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+    """Per surrogate customer and sliding event-time window: transactions,
+    amount and frauds.  Windows are aligned to the epoch in UTC; rows with no
+    parseable event time are left out.  Aggregated with map-side combining,
+    so a customer with a large share of events is pre-aggregated per task.
+    """
+    keyed = with_surrogate_keys(rows).withColumn("event_ts", parse_event_timestamp("event_timestamp"))
+    timed = keyed.filter(F.col("event_ts").isNotNull())
+    win = F.window("event_ts", width, slide)
+    out = timed.groupBy("customer_id", win.alias("w")).agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.sum("Amount").alias("total_amount"),
+        F.sum(F.when(F.col("Class") == 1, 1).otherwise(0)).cast("bigint").alias("fraud_count"),
+    )
+    return out.select(
+        "customer_id",
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "txn_count",
+        "total_amount",
+        "fraud_count",
+    )

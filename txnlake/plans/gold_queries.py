@@ -193,3 +193,8 @@ def model_version_comparison_query(spark: SparkSession, tables: str) -> DataFram
     latest = scores.latest_scores(score_records(spark, tables))
     scored = rows.join(latest.select("event_id", "model_version", "fraud_probability", "fraud_label"), "event_id")
     return monitoring.model_version_comparison(scored)
+
+
+def customer_velocity_query(spark: SparkSession, tables: str) -> DataFrame:
+    """Transactions, amount and frauds per customer in sliding one-hour windows."""
+    return monitoring.customer_velocity(silver_rows(spark, tables))

@@ -288,3 +288,20 @@ SELECT coalesce(pr.model_version, a.model_version) AS model_version, tp, fp, tn,
   CASE WHEN p = 0 OR n = 0 THEN NULL ELSE (rs - p * (p + 1) / 2.0) / (p * n) END AS roc_auc
 FROM pr FULL JOIN a ON pr.model_version = a.model_version
 """
+
+CUSTOMER_VELOCITY_SQL = KEYED_CTE + """,
+timed AS (
+  SELECT k.customer_id, w.event_ts, k.Amount, k.Class
+  FROM keyed k JOIN with_ts w ON k.event_id IS NOT DISTINCT FROM w.event_id
+  WHERE w.event_ts IS NOT NULL
+), starts AS (
+  SELECT *, time_bucket(INTERVAL 15 MINUTE, event_ts, TIMESTAMP '1970-01-01') - s * INTERVAL 15 MINUTE AS window_start
+  FROM timed, (SELECT unnest(range(0, 4)) AS s)
+)
+SELECT customer_id, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+  CAST(count(*) AS BIGINT) AS txn_count, CAST(sum(Amount) AS DECIMAL(28,2)) AS total_amount,
+  CAST(sum(CASE WHEN Class = 1 THEN 1 ELSE 0 END) AS BIGINT) AS fraud_count
+FROM starts
+WHERE event_ts >= window_start AND event_ts < window_start + INTERVAL 1 HOUR
+GROUP BY customer_id, window_start
+"""
