@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from txnlake.schema import AMOUNT_TYPE
 
+# A number whose digits are all zero, whatever its exponent.
+_ZERO = r"^[+-]?(0+\.?0*|\.0+)([eE][+-]?[0-9]+)?$"
 # Decimal or exponent notation, optional sign.
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # The same, or one of the special floating-point values accepted for components.
@@ -39,7 +41,10 @@ def to_money(col: Column | str) -> Column:
     digits overflows to null, as do separators and words.
     """
     s = _trimmed(col)
-    return F.when(s.rlike(_NUMBER), s.try_cast(AMOUNT_TYPE))
+    # Spark's decimal conversion overflows on a zero with a large exponent
+    # (0e100), so zeros are recognised before the cast.
+    zero = F.lit(0).cast(AMOUNT_TYPE)
+    return F.when(s.rlike(_ZERO), zero).when(s.rlike(_NUMBER), s.try_cast(AMOUNT_TYPE))
 
 
 def to_class(col: Column | str) -> Column:
