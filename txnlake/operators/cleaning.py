@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.casts import to_class, to_component, to_money
 from txnlake.session import ensure_parallelism
-from txnlake.schema import AUDIT_COLUMNS, COMPONENTS, PAYLOAD_FIELDS, REQUIRED_COLUMNS, payload_schema
+from txnlake.schema import AUDIT_COLUMNS, COMPONENTS, REQUIRED_COLUMNS, payload_schema
 
 
 def parse_payload(value: Column | str = "value") -> Column:
@@ -99,5 +99,3 @@ def clean_events(bronze: DataFrame) -> DataFrame:
         .transform(dedup_by_event_id)
     )
 
-
-PAYLOAD_COLUMNS = PAYLOAD_FIELDS
