@@ -11,17 +11,24 @@ from txnlake.schema import FEATURE_COLUMNS, SILVER_COLUMNS
 def bronze_checks(bronze: DataFrame, expected: int | None = None) -> DataFrame:
     """Row and record counts, repeats, tombstones, partitions and broker time range.
 
-    ``count_matches`` compares distinct records with the number of events
-    sent, when that number is given.
+    One shuffle: rows are grouped by record (topic, partition, offset),
+    combining exact repeats map-side, and the grouped rows are aggregated
+    again.  ``count_matches`` compares distinct records with the number of
+    events sent, when that number is given.
     """
-    record = F.struct("topic", "_kafka_partition", "_kafka_offset")
-    out = bronze.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(record).alias("distinct_records"),
-        F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).cast("bigint").alias("null_values"),
+    per_record = bronze.groupBy("topic", "_kafka_partition", "_kafka_offset").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).alias("_nulls"),
+        F.min("kafka_timestamp").alias("_first"),
+        F.max("kafka_timestamp").alias("_last"),
+    )
+    out = per_record.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_records"),
+        F.coalesce(F.sum("_nulls"), F.lit(0)).cast("bigint").alias("null_values"),
         F.count_distinct("_kafka_partition").alias("partitions"),
-        F.min("kafka_timestamp").alias("first_kafka_timestamp"),
-        F.max("kafka_timestamp").alias("last_kafka_timestamp"),
+        F.min("_first").alias("first_kafka_timestamp"),
+        F.max("_last").alias("last_kafka_timestamp"),
     )
     matches = F.lit(None).cast("boolean") if expected is None else F.col("distinct_records") == F.lit(expected)
     return out.select(
