@@ -1,0 +1,18 @@
+"""Intermediate tables in the cluster's shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from txnlake.session import work_path
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh Parquet folder and read it back.
+
+    What follows starts from the written rows, so a lost executor costs a
+    reread and not the steps before.
+    """
+    path = work_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
