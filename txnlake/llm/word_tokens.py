@@ -10,13 +10,14 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-#: Memory for remembered words, as characters; the memo starts afresh beyond it.
-MEMO_CHARS = 6_000_000
+#: Memory for remembered words, as characters; beyond it only the words of the last texts stay.
+MEMO_CHARS = 12_000_000
 #: Texts are handled in groups of about so many characters, longer ones alone.
 GROUP_CHARS = 2_000_000
 
@@ -25,9 +26,8 @@ CUT = re.compile(r" (?=\S)")
 
 
 def stretches(text: str) -> list[str]:
-    """``text`` cut before every blank that a visible character follows."""
-    parts = CUT.split(text) if BLANK_RUN.search(text) else text.split(" ")
-    return parts[:1] + [" " + part for part in parts[1:]] if parts[0] else [" " + part for part in parts[1:]]
+    """``text`` cut at every blank that a visible character follows; all but the first had a blank before them."""
+    return CUT.split(text) if BLANK_RUN.search(text) else text.split(" ")
 
 
 class WordEncoder:
@@ -35,18 +35,21 @@ class WordEncoder:
 
     def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
         self.encode_new = encode_new
-        self.memo: dict[str, bytes] = {}
+        self.memo: dict[str, bytes] = {}  # without the blank before them
         self.chars = 0
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, in order; a null counts as empty."""
-        parts = [stretches(text) if text else [] for text in texts]
+        parts = [stretches(text or "") for text in texts]
+        starts = self.encode_new([part.pop(0) for part in parts])
+        needed = set().union(*parts)
         if self.chars > MEMO_CHARS:
-            self.memo, self.chars = {}, 0
-        new = list(set().union(*parts).difference(self.memo))
-        self.memo.update(zip(new, self.encode_new(new)))
+            self.memo = {part: self.memo[part] for part in needed.intersection(self.memo)}
+            self.chars = sum(map(len, self.memo))
+        new = list(needed.difference(self.memo))
+        self.memo.update(zip(new, self.encode_new([" " + part for part in new])))
         self.chars += sum(map(len, new))
-        return [b"".join(map(self.memo.__getitem__, part)) for part in parts]
+        return [start + b"".join(map(self.memo.__getitem__, part)) for start, part in zip(starts, parts)]
 
 
 class WholeTextEncoder:
@@ -75,7 +78,7 @@ def library_encoder(path: str) -> WordEncoder | WholeTextEncoder:
 
     def encode_new(words: list[str]) -> list[bytes]:
         return [
-            np.array(encoding.ids, "<u4").tobytes()
+            struct.pack(f"<{len(encoding)}I", *encoding.ids)
             for at in range(0, len(words), 1000)
             for encoding in tokenizer.encode_batch_fast(words[at : at + 1000], add_special_tokens=False)
         ]
