@@ -15,6 +15,7 @@ often a word is spelled from smaller pieces instead (Witten-Bell smoothing).
 from __future__ import annotations
 
 import functools
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -204,7 +205,7 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def chunk() -> pa.RecordBatch:
         lengths, tokens = np.fromiter(map(len, texts), np.int64, len(texts)), np.concatenate(texts)
         counts = np.bincount(tokens[np.repeat(~np.array(held_out), lengths)], minlength=len(index))
-        row = [number, list(index), counts, doc_ids, held_out, lengths, tokens.tobytes()]
+        row = [number, list(index), counts, doc_ids, held_out, lengths, zlib.compress(tokens.tobytes(), 1)]
         types = [pa.int64(), pa.list_(pa.binary()), *[pa.list_(pa.int64())] * 2, pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary()]
         names = [part.split()[0] for part in CHUNKS.split(", ")]
         return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], names=names)
@@ -258,7 +259,7 @@ def _scored(chunk: pa.Table, of_words: pa.Table, ends: int, total: int, distinct
     place = of_words["place"].to_numpy()
     counts, scores = np.zeros(len(place), np.int64), np.zeros(len(place))
     counts[place], scores[place] = of_words["count"].to_numpy(), of_words["score"].to_numpy()
-    tokens, lengths = np.frombuffer(row["tokens"], np.int32), np.array(row["lengths"])
+    tokens, lengths = np.frombuffer(zlib.decompress(row["tokens"]), np.int32), np.array(row["lengths"])
 
     def summed(of_word: np.ndarray) -> np.ndarray:
         return np.bincount(np.repeat(np.arange(len(lengths)), lengths), of_word[tokens], len(lengths))
