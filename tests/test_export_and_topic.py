@@ -36,7 +36,7 @@ def test_csv_scan_keeps_text_exactly(spark, scratch):
         _line(30, comps=["x" * 5000] + ["NaN"] * 27),
     ]
     path = _write_export(scratch, lines)
-    rows = {r.line_no: r for r in csv_scan(spark, path).collect()}
+    rows = {r.line_no: r for r in csv_scan(spark, path, "line_no").collect()}
     assert sorted(rows) == [3, 10, 11, 12, 20, 30]
     assert rows[3].Amount == " 12.50 "
     assert rows[10].Amount == "1,234.50" and rows[10].Class == '"0"'
@@ -48,7 +48,7 @@ def test_csv_scan_keeps_text_exactly(spark, scratch):
 
 def test_source_limit_takes_smallest_line_numbers(spark, scratch):
     path = _write_export(scratch, [_line(n) for n in (9, 2, 40, 7, 15)])
-    df = csv_scan(spark, path)
+    df = csv_scan(spark, path, "line_no")
     assert [r.line_no for r in source_limit(df, 3).collect()] == [2, 7, 9]
     assert source_limit(df, 0).count() == 5
     assert source_limit(df, -1).count() == 5
@@ -57,7 +57,7 @@ def test_source_limit_takes_smallest_line_numbers(spark, scratch):
 
 def test_json_encode_round_trips_fields_and_nulls(spark, scratch):
     path = _write_export(scratch, [_line(1, amount='"a\\b"'), "2,5"])
-    df = csv_scan(spark, path)
+    df = csv_scan(spark, path, "line_no")
     encoded = json_encode(df).collect()
     for row, original in zip(sorted(encoded), sorted(df.collect())):
         parsed = json.loads(row.value)
@@ -67,7 +67,7 @@ def test_json_encode_round_trips_fields_and_nulls(spark, scratch):
 
 def test_enrich_gives_distinct_uuids_and_utc_times(spark, scratch):
     path = _write_export(scratch, [_line(1), _line(2), _line(3)])
-    df = event_enrich(csv_scan(spark, path)).collect()
+    df = event_enrich(csv_scan(spark, path, "line_no")).collect()
     ids = [r.event_id for r in df]
     assert len(set(ids)) == 3 and all(len(i) == 36 and i == i.lower() and i[14] == "4" for i in ids)
     assert all(r.event_timestamp.endswith("+00:00") and len(r.event_timestamp) == 32 for r in df)
@@ -75,7 +75,7 @@ def test_enrich_gives_distinct_uuids_and_utc_times(spark, scratch):
 
 def test_repeatable_enrich_from_expressions(spark, scratch):
     path = _write_export(scratch, [_line(1, time="60.5")])
-    df = event_enrich(csv_scan(spark, path), F.concat(F.lit("evt-"), F.col("line_no")), replay_time()).first()
+    df = event_enrich(csv_scan(spark, path, "line_no"), F.concat(F.lit("evt-"), F.col("line_no")), replay_time()).first()
     assert df.event_id == "evt-1"
     assert df.event_timestamp == "2026-03-01T00:01:00.500000+00:00"
 
@@ -85,7 +85,7 @@ def test_offline_topic_assigns_offsets_per_partition(spark, scratch):
     topic = Topic(location=os.path.join(scratch, "topic"))
 
     def events():
-        return encode_events(event_enrich(csv_scan(spark, path)))
+        return encode_events(event_enrich(csv_scan(spark, path, "line_no")))
 
     assert publish(events(), topic) == 41
     # A second replay of the same export makes new events with new ids.
@@ -103,6 +103,6 @@ def test_offline_topic_assigns_offsets_per_partition(spark, scratch):
 
 def test_enriched_ids_are_stable_when_recomputed(spark, scratch):
     path = _write_export(scratch, [_line(n) for n in range(1, 30)])
-    df = event_enrich(csv_scan(spark, path))
+    df = event_enrich(csv_scan(spark, path, "line_no"))
     first = sorted(r.event_id for r in df.collect())
     assert sorted(r.event_id for r in df.collect()) == first

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from txnlake.schema import AMOUNT_TYPE
 
 # A number whose digits are all zero, whatever its exponent.
-_ZERO = r"^[+-]?(0+\.?0*|\.0+)([eE][+-]?[0-9]+)?$"
+_ZERO = r"^[+-]?(0+\.?0*|\.0+)([eE][+-]?[0-9]+)?\z"
 # Decimal or exponent notation, optional sign.
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The same, or one of the special floating-point values accepted for components.
-_COMPONENT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
+_COMPONENT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\z"
 # A plain integer or plain decimal; group 1 is the integer part.
-_PLAIN_DECIMAL = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+_PLAIN_DECIMAL = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 
 
 def _trimmed(col: Column | str) -> Column:

@@ -21,7 +21,7 @@ from txnlake.schema import HOURS_PER_DAY
 _ISO = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,6}))?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 _MICROS_PER_SECOND = 1_000_000
 _SECONDS_PER_DAY = 86_400
@@ -76,5 +76,8 @@ def cyclic_hour(hour: Column | str) -> tuple[Column, Column]:
 
 def format_utc_timestamp(ts: Column | str) -> Column:
     """A timestamp as UTC text ``yyyy-MM-ddTHH:mm:ss.ffffff+00:00``."""
-    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.concat(F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    second = F.pmod(_epoch_seconds(ts), _SECONDS_PER_DAY)
+    day = F.date_from_unix_date(F.floor(_epoch_seconds(ts) / _SECONDS_PER_DAY).cast("int"))
+    parts = [F.floor(second / 3600), F.floor(F.pmod(second, 3600) / 60), F.pmod(second, 60)]
+    micros = F.pmod(F.unix_micros(_col(ts)), _MICROS_PER_SECOND)
+    return F.concat(day.cast("string"), F.format_string("T%02d:%02d:%02d.%06d+00:00", *parts, micros))

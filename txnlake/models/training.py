@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from txnlake.operators.ordering import with_global_index
 from txnlake.schema import COMPONENTS
+from txnlake.session import reliable_checkpoint
 
 FEATURES: tuple[str, ...] = (*COMPONENTS, "Amount")
 LABEL = "label"
@@ -23,6 +24,8 @@ WEIGHT = "weight"
 RANDOM_FOREST_PARAMS = {"numTrees": 40, "maxDepth": 8, "featureSubsetStrategy": "sqrt"}
 GBT_PARAMS = {"maxIter": 20, "maxDepth": 4, "stepSize": 0.1}
 DEFAULT_SEED = 42
+# Partitions of the training rows; another number gives slightly other trees.
+TRAINING_PARTITIONS = 16
 
 
 def label_of(class_col: str = "Class"):
@@ -57,7 +60,7 @@ def stratified_split(
     rank = F.col("_seq") - F.col("_start") + 1
     train = rank * total_parts <= F.col("_count") * train_parts
     return (
-        indexed.join(per_label, label)
+        indexed.join(F.broadcast(per_label), label)  # one row for each label
         .withColumn("split", F.when(train, "train").otherwise("test"))
         .drop("_hash", "_seq", "_start", "_count")
     )
@@ -110,9 +113,16 @@ def model_params(kind: str, seed: int, params: dict | None = None) -> list[tuple
     return [(k, str(v)) for k, v in chosen.items()]
 
 
-def train_model(train: DataFrame, kind: str, seed: int = DEFAULT_SEED, params: dict | None = None) -> PipelineModel:
-    """Fit the weighted pipeline on rows with the Silver columns, label and weight."""
-    return model_pipeline(kind, seed, params).fit(train)
+def train_model(train: DataFrame, kind: str, seed: int = DEFAULT_SEED, params: dict | None = None,
+                partitions: int = TRAINING_PARTITIONS) -> PipelineModel:
+    """Fit the weighted pipeline on rows with the Silver columns, label and weight.
+
+    Trees depend on the order of rows and on how they are dealt over
+    partitions.  Both are fixed first, by event id, so the same rows and seed
+    give the same model.
+    """
+    dealt = train.repartition(partitions, "event_id").sortWithinPartitions("event_id", *FEATURES, LABEL)
+    return model_pipeline(kind, seed, params).fit(reliable_checkpoint(dealt))
 
 
 def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("event_id",), threshold: float = 0.5) -> DataFrame:

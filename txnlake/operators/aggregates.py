@@ -59,7 +59,7 @@ def exact_quantile(
     rows get exact global positions from a range-partitioned sort; each
     group then needs only its two neighbouring rows.  ``tie_breaker`` makes
     the sort keys unique so even one very large group spreads over many
-    ranges.
+    ranges.  ``group`` must have few values: one row for each is broadcast.
     """
     v = F.col(value).cast("double")
     narrow = df.select(F.col(group), v.alias("_v"), F.col(tie_breaker).alias("_tie"))
@@ -74,7 +74,7 @@ def exact_quantile(
     )
     pos = F.lit(q) * (F.col("_n") - 1)
     bounds = bounds.withColumns({"_lo": F.floor(pos), "_hi": F.ceil(pos), "_frac": pos - F.floor(pos)})
-    joined = indexed.join(bounds, indexed[group].eqNullSafe(bounds[group])).drop(bounds[group])
+    joined = indexed.join(F.broadcast(bounds), indexed[group].eqNullSafe(bounds[group])).drop(bounds[group])
     rel = F.col("_seq") - F.col("_start")
     picked = joined.filter((rel == F.col("_lo")) | (rel == F.col("_hi")))
     return picked.groupBy(group).agg(

@@ -10,20 +10,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnlake.functions.casts import to_class, to_component, to_money
-from txnlake.session import ensure_parallelism
 from txnlake.schema import AUDIT_COLUMNS, COMPONENTS, REQUIRED_COLUMNS, payload_schema
 
 
 def parse_payload(value: Column | str = "value") -> Column:
-    """Permissive JSON parse of the payload text into 33 string fields.
+    """The payload text, exactly one JSON object, as 33 string fields.
 
-    Malformed text gives null fields; extra keys are ignored and names are
+    Anything else, such as text behind the object, a second object or a
+    truncated one, gives null.  It is read as the one element of an array,
+    which unlike a bare object must end where the text ends.  Extra keys are ignored and names are
     case-sensitive, so a lower-case ``amount`` is not ``Amount``.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, payload_schema())
+    objects = F.from_json(F.concat(F.lit("["), v, F.lit("]")), T.ArrayType(payload_schema()))
+    return F.get(F.filter(F.array(objects), lambda found: F.size(found) == 1), F.lit(0)).getItem(0)
 
 
 def payload_flatten(bronze: DataFrame) -> DataFrame:
@@ -92,8 +95,7 @@ def dedup_by_event_id(df: DataFrame) -> DataFrame:
 def clean_events(bronze: DataFrame) -> DataFrame:
     """Bronze rows to Silver rows before features: parse, type, validate, dedup."""
     return (
-        ensure_parallelism(bronze)
-        .transform(payload_flatten)
+        bronze.transform(payload_flatten)
         .transform(typed_casts)
         .transform(drop_invalid)
         .transform(dedup_by_event_id)

@@ -6,39 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.operators.cleaning import parse_payload, typed_casts
-from txnlake.schema import PAYLOAD_FIELDS, REQUIRED_COLUMNS, payload_schema
+from txnlake.schema import PAYLOAD_FIELDS, REQUIRED_COLUMNS
 
 DROP_REASONS = ("malformed", "missing", "bad_value", "duplicate", "kept")
 
 
-_CORRUPT = "_corrupt_record"
-
-
-def _parse_with_corrupt_flag(value: str = "value"):
-    """The payload fields plus the raw text when it is not one JSON object."""
-    schema = payload_schema().add(_CORRUPT, "string")
-    return F.from_json(F.col(value), schema, {"columnNameOfCorruptRecord": _CORRUPT})
-
-
-def _malformed(value: str = "value"):
-    v = F.col(value)
-    text = F.trim(v)
-    # The text must also end where the object ends.
-    return v.isNull() | (text == "") | F.col(_CORRUPT).isNotNull() | ~text.endswith("}")
-
-
 def dropped_row_counts(bronze: DataFrame) -> DataFrame:
     """Bronze rows counted by the first reason that applies.
 
-    ``malformed``: no complete JSON object; ``missing``: a required field is
+    ``malformed``: not exactly one JSON object; ``missing``: a required field is
     absent or JSON null; ``bad_value``: a required field does not survive the
     casts; ``duplicate``: valid, but another copy of the event id is kept;
     ``kept``: a Silver row.  One pass of aggregation, no per-key ranking: the
     kept rows are exactly one per distinct valid event id (null ids share
     one), so duplicates are valid rows minus distinct valid ids.
     """
-    flat = bronze.select(F.inline(F.array(_parse_with_corrupt_flag("value"))), "value").select(
-        *PAYLOAD_FIELDS, _malformed().alias("_malformed")
+    payload = F.struct(parse_payload("value").alias("_payload"))
+    flat = bronze.select(F.inline(F.array(payload))).select(
+        *(F.col(f"_payload.{name}") for name in PAYLOAD_FIELDS), F.col("_payload").isNull().alias("_malformed")
     )
     missing = F.lit(False)
     for c in REQUIRED_COLUMNS:

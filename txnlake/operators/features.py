@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.amounts import amount_bin, high_amount_flag, zscore
 from txnlake.functions.timestamps import cyclic_hour, parse_event_timestamp, utc_day_of_week, utc_hour
-from txnlake.operators.ordering import rolling_mean
+from txnlake.operators.ordering import BLOCK_ROWS, rolling_mean
 from txnlake.schema import HIGH_AMOUNT_ZSCORE_THRESHOLD, ROLLING_WINDOW_ROWS
 
 
@@ -45,7 +45,7 @@ def amount_stats(df: DataFrame) -> DataFrame:
 
 
 def rolling_avg_amount(
-    df: DataFrame, frame_rows: int = ROLLING_WINDOW_ROWS, block_rows: int | None = None
+    df: DataFrame, frame_rows: int = ROLLING_WINDOW_ROWS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Mean Amount over each row and the rows just before it in one global
     sequence: event_timestamp text ascending, then event_id, nulls first."""
@@ -74,7 +74,7 @@ def outlier_features(
     return scored.withColumn("is_high_amount", high_amount_flag("amount_zscore", threshold))
 
 
-def silver_features(rows: DataFrame, block_rows: int | None = None) -> DataFrame:
+def silver_features(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """All eight Silver features over deduplicated rows."""
     return (
         rows.transform(temporal_features)

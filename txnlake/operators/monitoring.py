@@ -65,7 +65,7 @@ def roc_auc_by(df: DataFrame, group: str, actual: Column, score: Column) -> Data
     order = [F.col(group).asc_nulls_first(), F.col("_score").asc(), F.col("_row").asc()]
     indexed = with_global_index(rows, order, "_seq")
     starts = indexed.groupBy(group).agg(F.min("_seq").alias("_g0"))
-    ranked = indexed.join(starts, indexed[group].eqNullSafe(starts[group])).drop(starts[group])
+    ranked = indexed.join(F.broadcast(starts), indexed[group].eqNullSafe(starts[group])).drop(starts[group])
     ranked = ranked.withColumn("_rank0", F.col("_seq") - F.col("_g0"))
     ties = ranked.groupBy(group, "_score").agg(
         F.min("_rank0").alias("_first"), F.max("_rank0").alias("_last"),

@@ -34,8 +34,8 @@ from txnlake.session import reliable_checkpoint, shuffle_partitions
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
-# Upper bound on rows per block of the rolling window.
-MAX_BLOCK_ROWS = 1_000_000
+# Rows per block of the rolling window.
+BLOCK_ROWS = 100_000
 
 
 def with_global_index(
@@ -48,13 +48,6 @@ def with_global_index(
 
     Materialises one checkpoint of the range-sorted rows.
     """
-    return _indexed(df, order, index_col, partitions)[0]
-
-
-def _indexed(
-    df: DataFrame, order: Sequence[Column], index_col: str, partitions: int | None
-) -> tuple[DataFrame, DataFrame]:
-    """The indexed rows, and the per-range offsets table (one row per range)."""
     n = partitions or shuffle_partitions(df.sparkSession)
     ranged = (
         df.repartitionByRange(n, *order)
@@ -74,12 +67,11 @@ def _indexed(
     offsets = counts.select(
         "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")
     )
-    indexed = (
+    return (
         tagged.join(F.broadcast(offsets), "_range")
         .withColumn(index_col, F.col("_start") + F.col("_local"))
         .drop("_mid", "_range", "_local", "_start")
     )
-    return indexed, counts
 
 
 def rolling_mean(
@@ -88,7 +80,7 @@ def rolling_mean(
     order: Sequence[Column],
     output_col: str,
     frame_rows: int,
-    block_rows: int | None = None,
+    block_rows: int = BLOCK_ROWS,
     partitions: int | None = None,
 ) -> DataFrame:
     """Mean of ``value`` over each row and the ``frame_rows - 1`` rows before it
@@ -97,18 +89,12 @@ def rolling_mean(
     Rows are cut into fixed blocks of ``block_rows`` consecutive positions.
     The last ``frame_rows - 1`` rows of each block are copied into the next
     block as context, so a window partitioned by block gives exactly the
-    global answer while every block is the same size.  By default a block
-    holds an equal share of the rows per task, at most ``MAX_BLOCK_ROWS``.
+    global answer while every block is the same size.
     """
     context = frame_rows - 1
-    if block_rows is not None and block_rows < max(context, 1):
+    if block_rows < max(context, 1):
         raise ValueError("block_rows must be at least frame_rows - 1")
-    n = partitions or shuffle_partitions(df.sparkSession)
-    indexed, counts = _indexed(df.withColumn("_value", value), order, "_seq", n)
-    if block_rows is None:
-        # One row per range: the total is a small aggregate of a small table.
-        total = counts.agg(F.sum("_rows")).first()[0] or 0
-        block_rows = max(context, 1, min(MAX_BLOCK_ROWS, -(-total // n)))
+    indexed = with_global_index(df.withColumn("_value", value), order, "_seq", partitions)
     block = F.floor(F.col("_seq") / block_rows)
     tail = F.pmod(F.col("_seq"), F.lit(block_rows)) >= block_rows - context
     own = indexed.withColumns({"_block": block, "_copy": F.lit(False)})

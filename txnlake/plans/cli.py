@@ -1,7 +1,7 @@
 """Command-line entry points for the scheduled jobs.
 
     python -m txnlake.plans.cli publish [--limit N]
-    python -m txnlake.plans.cli bronze
+    python -m txnlake.plans.cli bronze [--continuous [--every "1 minute"]]
     python -m txnlake.plans.cli silver
     python -m txnlake.plans.cli gold
     python -m txnlake.plans.cli train
@@ -24,7 +24,7 @@ from txnlake.plans.publish import publish_job
 from txnlake.plans.settings import Settings
 from txnlake.plans.silver import silver_job
 from txnlake.plans.training import batch_score, train_fraud_model
-from txnlake.streaming.bronze import BronzeTarget, run_bronze_ingest
+from txnlake.streaming.bronze import BronzeTarget, run_bronze_ingest, start_bronze_stream
 
 log = logging.getLogger("txnlake")
 
@@ -40,7 +40,9 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="job", required=True)
     pub = sub.add_parser("publish", help="replay the export onto the topic")
     pub.add_argument("--limit", type=int, default=0, help="first N lines; 0 means all")
-    sub.add_parser("bronze", help="land the topic in Bronze until caught up")
+    bronze = sub.add_parser("bronze", help="land the topic in Bronze until caught up")
+    bronze.add_argument("--continuous", action="store_true", help="keep landing records until stopped")
+    bronze.add_argument("--every", default=None, help="time between micro-batches of a continuous run")
     sub.add_parser("silver", help="rebuild Silver from the whole Bronze table")
     sub.add_parser("gold", help="write the four Gold tables")
     sub.add_parser("train", help="train, log and register the fraud models")
@@ -53,11 +55,14 @@ def main(argv: list[str] | None = None) -> int:
     fmt = settings.table_format
     if args.job == "publish":
         settings.require("csv_path")
-        sent = publish_job(spark, settings.csv_path, settings.topic_handle(), args.limit)
+        sent = publish_job(spark, settings.csv_path, settings.topic_handle(), args.limit, settings.csv_line_no)
         log.info("published %d events", sent)
     elif args.job == "bronze":
         settings.require("bronze_path", "bronze_checkpoint")
         target = BronzeTarget(settings.bronze_path, settings.bronze_checkpoint, fmt)
+        if args.continuous:
+            start_bronze_stream(spark, settings.topic_handle(), target, False, args.every).awaitTermination()
+            return 0
         batches = run_bronze_ingest(spark, settings.topic_handle(), target)
         log.info("bronze caught up after %d micro-batches", batches)
     elif args.job == "silver":

@@ -10,7 +10,7 @@ from txnlake.sources.topic import Topic, publish
 
 
 def export_events(
-    spark: SparkSession, csv_path: str, limit: int = 0, line_no_column: str | None = "line_no"
+    spark: SparkSession, csv_path: str, limit: int = 0, line_no_column: str | None = None
 ) -> DataFrame:
     """The first ``limit`` export lines (all when <= 0) as encoded events."""
     lines = source_limit(csv_scan(spark, csv_path, line_no_column), limit)
@@ -19,7 +19,7 @@ def export_events(
 
 def publish_job(
     spark: SparkSession, csv_path: str, topic: Topic, limit: int = 0,
-    line_no_column: str | None = "line_no",
+    line_no_column: str | None = None,
 ) -> int:
     """Read the export as text, take the first N lines, give each a fresh id
     and publish time, write them with full acknowledgement; return the count."""

@@ -20,6 +20,7 @@ class Settings:
     topic: str
     topic_location: str | None
     csv_path: str | None
+    csv_line_no: str | None
     bronze_path: str | None
     bronze_checkpoint: str | None
     silver_path: str | None
@@ -36,6 +37,7 @@ class Settings:
             topic=_env("KAFKA_TOPIC", DEFAULT_TOPIC),
             topic_location=_env("TOPIC_LOCATION"),
             csv_path=_env("PRODUCER_CSV_PATH"),
+            csv_line_no=_env("PRODUCER_CSV_LINE_NO"),
             bronze_path=_env("BRONZE_OUTPUT_PATH"),
             bronze_checkpoint=_env("BRONZE_CHECKPOINT_PATH"),
             silver_path=_env("SILVER_OUTPUT_PATH"),

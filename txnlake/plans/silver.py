@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnlake.operators.ordering import BLOCK_ROWS
 from txnlake.operators.cleaning import clean_events
 from txnlake.operators.features import silver_features
 from txnlake.schema import SILVER_COLUMNS
 from txnlake.sources.tables import DEFAULT_FORMAT, bronze_scan, overwrite_table
 
 
-def build_silver(bronze: DataFrame, block_rows: int | None = None) -> DataFrame:
+def build_silver(bronze: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Bronze rows to the 44-column Silver table."""
     rows = clean_events(bronze)
     return silver_features(rows, block_rows=block_rows).select(*SILVER_COLUMNS)

@@ -46,16 +46,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
-
-def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Spread ``df`` over at least ``minimum`` tasks (default: the cluster's cores).
-
-    A large table already scans in many more splits than there are cores and
-    is returned unchanged, with no shuffle.  A table stored in a few large
-    row groups would otherwise leave the per-row work that follows (JSON
-    parsing, casts) to a few tasks.
-    """
-    target = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

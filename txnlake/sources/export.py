@@ -9,15 +9,11 @@ from pyspark.sql import types as T
 from txnlake.operators.ordering import with_global_index
 from txnlake.schema import EXPORT_FIELDS
 
-# Above this many lines, the first-N cut uses exact global positions
-# instead of a top-k merge.
-TOP_K_MAX_LINES = 1_000_000
-
 
 def csv_scan(
     spark: SparkSession,
     path: str,
-    line_no_column: str | None = "line_no",
+    line_no_column: str | None = None,
     multi_line: bool = False,
 ) -> DataFrame:
     """Read the export with a fixed all-text schema, never inferred.
@@ -25,9 +21,8 @@ def csv_scan(
     Header names are checked against the schema, case included.  Empty and
     missing trailing fields read as null; quotes follow RFC 4180 (a quote
     inside a field is doubled).  When the export carries a line-number
-    column it becomes ``line_no``; otherwise ``line_no`` is the position in
-    file order, which ``monotonically_increasing_id`` preserves for a single
-    file.  ``multi_line`` allows newlines inside quoted fields at the cost of
+    column it becomes ``line_no``; otherwise ``line_no`` is the position among
+    all lines, by file path and then by place in the file.  ``multi_line`` allows newlines inside quoted fields at the cost of
     reading each file in one task.
     """
     fields = ([line_no_column] if line_no_column else []) + list(EXPORT_FIELDS)
@@ -42,23 +37,23 @@ def csv_scan(
         .option("encoding", "UTF-8")
         .csv(path)
     )
+    if not line_no_column:
+        place = ["_metadata.file_path", "_metadata.file_block_start"]
+        numbered = raw.select("*", *(F.col(c).alias(f"_{i}") for i, c in enumerate(place)))
+        numbered = numbered.withColumn("_2", F.monotonically_increasing_id())
+        raw = with_global_index(numbered, ["_0", "_1", "_2"], "_line_no")
     texts = {name: F.nullif(F.col(name), F.lit("")) for name in EXPORT_FIELDS}
-    if line_no_column:
-        line_no = F.col(line_no_column).try_cast("bigint")
-    else:
-        line_no = F.monotonically_increasing_id()
+    line_no = F.col(line_no_column).try_cast("bigint") if line_no_column else F.col("_line_no")
     return raw.withColumns(texts).select(line_no.alias("line_no"), *EXPORT_FIELDS)
 
 
 def source_limit(df: DataFrame, n: int = 0) -> DataFrame:
     """The n lines with the smallest ``line_no``; n <= 0 means every line.
 
-    Independent of how the file was split: small n is a distributed top-k,
-    large n a filter on exact global positions.
+    Independent of how the file was split: lines are cut at their exact
+    position in the global order, whatever n is.
     """
     if n <= 0:
         return df
-    if n <= TOP_K_MAX_LINES:
-        return df.orderBy(F.col("line_no").asc()).limit(n)
-    indexed = with_global_index(df, [F.col("line_no").asc()], "_seq")
+    indexed = with_global_index(df, [F.col("line_no").asc_nulls_last()], "_seq")
     return indexed.filter(F.col("_seq") < n).drop("_seq")

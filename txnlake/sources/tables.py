@@ -21,13 +21,28 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = DEFAULT_F
     return spark.read.format(fmt).load(table_path(folder, name))
 
 
-def bronze_scan(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+def bronze_scan(
+    spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, earlier: str | None = None
+) -> DataFrame:
     """The whole current Bronze table as a batch, every row and column unchanged.
 
+    ``earlier`` adds a folder of rows landed before the table began.
+
     Folders written by the streaming file sink are read through their commit
     log, so only committed micro-batches are visible.
     """
-    return spark.read.format(fmt).load(path)
+    rows = spark.read.format(fmt).load(path)
+    return rows if earlier is None else spark.read.format(fmt).load(earlier).unionByName(rows)
+
+
+def holds_foreign_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a file table has data files but no commit log of a streaming sink."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return False
+    names = [entry.getPath().getName() for entry in files.listStatus(folder)]
+    return "_spark_metadata" not in names and any(not name.startswith(("_", ".")) for name in names)
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: list[str] | None = None) -> None:

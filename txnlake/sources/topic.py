@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from txnlake.operators.ordering import with_global_index
 from txnlake.schema import DEFAULT_TOPIC, TOPIC_SCHEMA
+from txnlake.session import reliable_checkpoint
 
 DEFAULT_PARTITIONS = 3
 
@@ -57,12 +58,13 @@ def publish(values: DataFrame, topic: Topic) -> int:
     """Write each row's ``value`` text as one record with a null key; return
     the number of records written.
 
-    Kafka: one write with full acknowledgement, then a count of the rows
-    written.  Offline: records get partitions and offsets from one
+    Kafka: the events are materialised once, then written with full
+    acknowledgement and counted.  Offline: records get partitions and offsets from one
     materialisation of the rows, which also fixes their random ids and times.
     """
     records = values.select(F.col("value").cast("string").alias("value"))
     if topic.servers:
+        records = reliable_checkpoint(records)
         (
             records.write.format("kafka")
             .option("kafka.bootstrap.servers", topic.servers)
@@ -91,8 +93,8 @@ def _offline_records(records: DataFrame, topic: Topic) -> tuple[DataFrame, int]:
     sent = starts.agg(F.sum("_n")).first()[0] or 0
     nxt = _existing_offsets(spark, topic)
     placed = (
-        indexed.join(starts, "partition")
-        .join(nxt, "partition", "left")
+        indexed.join(F.broadcast(starts), "partition")  # one row for each partition
+        .join(F.broadcast(nxt), "partition", "left")
         .withColumn("offset", F.coalesce("_next", F.lit(0)) + F.col("_seq") - F.col("_first"))
     )
     out = placed.select(

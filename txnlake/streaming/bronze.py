@@ -10,14 +10,13 @@ come; Silver sorts them out on its next full rebuild.
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnlake.sources.tables import DEFAULT_FORMAT, bronze_scan
+from txnlake.sources.tables import DEFAULT_FORMAT, bronze_scan, holds_foreign_rows
 from txnlake.sources.topic import Topic, read_topic_stream
 
 
@@ -38,9 +37,17 @@ def bronze_envelope(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BronzeTarget:
+    """Where Bronze rows land.  ``earlier`` names a folder of rows that other
+    means landed before; reads add it, and the ingest leaves it alone."""
+
     table: str
     checkpoint: str
     fmt: str = DEFAULT_FORMAT
+    earlier: str | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The whole Bronze table, earlier rows included."""
+        return bronze_scan(spark, self.table, self.fmt, self.earlier)
 
 
 def start_bronze_stream(
@@ -54,8 +61,12 @@ def start_bronze_stream(
     """Start the Bronze ingest: read the topic, append each micro-batch.
 
     ``available_now`` processes what is on the topic and stops; otherwise
-    the query runs until stopped, on ``processing_time`` if given.
+    the query runs until stopped, on ``processing_time`` if given.  A file
+    table that already holds rows of another writer is refused: its readers
+    would see only what the stream's commit log lists.
     """
+    if target.fmt != "delta" and holds_foreign_rows(spark, target.table):
+        raise ValueError(f"{target.table} holds rows from outside the stream; name it as earlier rows of a new table")
     rows = bronze_envelope(read_topic_stream(spark, topic, max_per_trigger))
     writer = (
         rows.writeStream.format(target.fmt)
@@ -75,30 +86,26 @@ def run_bronze_ingest(
     target: BronzeTarget,
     max_per_trigger: int | None = None,
     stop_after_batches: int | None = None,
-    timeout_seconds: float = 3600.0,
 ) -> int:
     """A bounded run: ingest until caught up, or stop after some micro-batches.
 
-    Returns the number of micro-batches that ran.
+    Returns the number of micro-batches that ran.  However long the backlog
+    takes, nothing but ``stop_after_batches`` ends the run before its end.
     """
     query = start_bronze_stream(spark, topic, target, True, None, max_per_trigger)
-    deadline = time.monotonic() + timeout_seconds
+    first, batches = None, 0
     try:
-        if stop_after_batches is None:
-            query.awaitTermination(timeout_seconds)
-        else:
-            while query.isActive and time.monotonic() < deadline:
-                done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-                if len(done) >= stop_after_batches:
-                    break
-                time.sleep(0.05)
-        batches = len(query.recentProgress)
+        while True:
+            ended = query.awaitTermination(1.0 if stop_after_batches is None else 0.05)
+            progress = query.recentProgress
+            if progress:
+                first = progress[0]["batchId"] if first is None else first
+                batches = progress[-1]["batchId"] - first + 1
+            if ended or (stop_after_batches is not None and batches >= stop_after_batches):
+                return batches
     finally:
         if query.isActive:
             query.stop()
-    if query.exception() is not None:
-        raise query.exception()
-    return batches
 
 
 def bronze_job(
@@ -106,7 +113,7 @@ def bronze_job(
 ) -> DataFrame:
     """Land every record on the topic once, then return the Bronze table."""
     run_bronze_ingest(spark, topic, target, max_per_trigger)
-    return bronze_scan(spark, target.table, target.fmt)
+    return target.read(spark)
 
 
 def offset_coverage(bronze: DataFrame) -> DataFrame:
