@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from txnlake.llm.word_tokens import groups, library_encoder
 
 #: Pieces that are packed together.  Only a block's last sequences stay part empty.
-BLOCK_PIECES = 16_384
+BLOCK_PIECES = 8_192
 
 
 @dataclass(frozen=True)
@@ -120,6 +120,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacities
                     block = []
         if block:
             yield _packed(block, sequence, capacities)[0]
+        pa.default_memory_pool().release_unused()  # the process stays for later tasks of any kind
 
     return docs.select(docs.doc_id.cast("long"), "text").mapInArrow(pack, SCHEMA)
 

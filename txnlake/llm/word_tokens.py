@@ -17,9 +17,9 @@ import numpy as np
 import pyarrow as pa
 
 #: Memory for remembered words, as characters; beyond it only the words of the last texts stay.
-MEMO_CHARS = 12_000_000
+MEMO_CHARS = 8_000_000
 #: Texts are handled in groups of about so many characters, longer ones alone.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 1_000_000
 
 BLANK_RUN = re.compile(r" \s")
 CUT = re.compile(r" (?=\S)")
