@@ -49,3 +49,9 @@ def test_bronze_diagnostics_parse_once(spark, data_dir):
     df = g.dropped_row_counts_query(spark, os.path.join(data_dir, "sf0.001"))
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("from_json") == 1 and "json_object_keys" not in optimized
+
+
+def test_two_passes_over_silver_rows_clean_bronze_once(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    for query in (s.amount_zscore_query, s.high_amount_transactions, g.transaction_feed_query, g.gold_layer_checks_query):
+        assert "from_json" not in _plan(query(spark, folder))  # the rows it reads are cleaned and written

@@ -69,7 +69,10 @@ def silver_checks(silver: DataFrame) -> DataFrame:
 
 
 def gold_checks(scored: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Probabilities within [0, 1], all 24 hours present, fraud rate of scored rows."""
+    """Probabilities within [0, 1], all 24 hours present, fraud rate of scored rows.
+
+    Of ``hourly``, a row for each hour, only ``transaction_hour`` is read.
+    """
     p = F.col("fraud_probability")
     bad = p.isNull() | F.isnan(p) | (p < 0) | (p > 1)
     s = scored.agg(
@@ -78,12 +81,17 @@ def gold_checks(scored: DataFrame, hourly: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("Class") == 1, 1).otherwise(0)).cast("bigint").alias("_fraud"),
     )
     hour = F.col("transaction_hour")
-    hourly_rows = hourly.agg(F.count(F.lit(1))).scalar()
-    hours = hourly.agg(F.count_distinct(F.when(hour.between(0, 23), hour))).scalar()
+    hours = hourly.agg(
+        F.struct(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(F.when(hour.between(0, 23), hour)).alias("valid"),
+        )
+    ).scalar()
+    s = s.withColumn("_hours", hours)
     return s.select(
         "scored_rows",
         F.coalesce("bad_probability_rows", F.lit(0)).cast("bigint").alias("bad_probability_rows"),
-        hourly_rows.alias("hourly_rows"),
-        (hours == 24).alias("all_hours"),
+        F.col("_hours.rows").alias("hourly_rows"),
+        (F.col("_hours.valid") == 24).alias("all_hours"),
         F.try_divide(F.col("_fraud").cast("double"), F.nullif(F.col("scored_rows"), F.lit(0))).alias("fraud_rate"),
     )

@@ -8,9 +8,9 @@ while all work stays partitioned:
    balanced ranges) and sort within each range;
 2. tag each row with ``monotonically_increasing_id``, which encodes the range
    number and the row's position inside it;
-3. checkpoint the result in the shared checkpoint folder, so the per-range
-   row counts and the rows themselves come from one fixed materialisation
-   even if executors are lost;
+3. write the result to the shared work folder, so the per-range row counts
+   and the rows themselves come from one fixed table even if executors are
+   lost, and each later pass reads only its own columns;
 4. count rows per range (one small row per range), turn the counts into
    starting offsets, and broadcast them; the offsets table has exactly one
    row per range, so its size is bounded by the partition count.
@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlake.session import reliable_checkpoint, shuffle_partitions
+from txnlake.session import shuffle_partitions, stored
 
 # monotonically_increasing_id puts the partition id in the upper 31 bits and
 # the record number within the partition in the lower 33 bits.
@@ -46,7 +46,7 @@ def with_global_index(
 ) -> DataFrame:
     """Add ``index_col``: each row's 0-based position in the global ``order``.
 
-    Materialises one checkpoint of the range-sorted rows.
+    Writes the range-sorted rows once.
     """
     n = partitions or shuffle_partitions(df.sparkSession)
     ranged = (
@@ -54,7 +54,7 @@ def with_global_index(
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    ranged = reliable_checkpoint(ranged)
+    ranged = stored(ranged, "ordered-rows")
     tagged = ranged.withColumns(
         {
             "_range": F.shiftright("_mid", _LOCAL_BITS).cast("int"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from txnlake.models import evaluation, runs
 from txnlake.operators import aggregates, checks, dashboard, diagnostics, features, monitoring, scores
 from txnlake.plans import gold
-from txnlake.plans.silver_queries import bronze, silver, silver_rows
+from txnlake.plans.silver_queries import bronze, silver, silver_rows, stored_rows
 from txnlake.schema import DEFAULT_EXPERIMENT, DEFAULT_MODEL_VERSION
 from txnlake.session import work_path
 from txnlake.sources.tables import read_table
@@ -85,7 +85,8 @@ def transaction_feed_query(spark: SparkSession, tables: str, k: int = 50) -> Dat
     The feed shows no rolling mean, so it is built from the Silver rows with
     the bin and outlier features only.
     """
-    rows = features.outlier_features(features.amount_features(silver_rows(spark, tables)))
+    cleaned = stored_rows(spark, tables, "event_id", "event_timestamp", "Amount", "Class")
+    rows = features.outlier_features(features.amount_features(cleaned))
     return dashboard.transaction_feed(features.with_event_ts(rows), k)
 
 
@@ -140,9 +141,9 @@ def gold_layer_checks_query(
     spark: SparkSession, tables: str, model_version: str = DEFAULT_MODEL_VERSION
 ) -> DataFrame:
     """Gold health in one row: probability range, hour coverage, fraud rate."""
-    return checks.gold_checks(
-        _scored_rows(spark, tables, model_version), gold_by_hour_query(spark, tables)
-    )
+    rows = stored_rows(spark, tables, "event_id", "event_timestamp", "Class")
+    hours = features.temporal_features(rows).select("transaction_hour").distinct()
+    return checks.gold_checks(scores.fraud_scores(rows, _latest(spark, tables, model_version)), hours)
 
 
 def dropped_row_counts_query(spark: SparkSession, tables: str) -> DataFrame:

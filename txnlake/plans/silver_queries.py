@@ -1,8 +1,8 @@
 """Named queries over a folder of tables that holds ``bronze_landed``.
 
 Each function takes ``(spark, tables)``, where ``tables`` is the folder, and
-returns a lazy DataFrame (functions that order rows globally materialise one
-checkpoint first).  They expose each step of the Silver build on its own, so
+returns a lazy DataFrame (functions that read their rows more than once, or order
+them globally, write them to the work folder first).  They expose each step of the Silver build on its own, so
 a data team can inspect the rows any one rule keeps, drops or changes.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txnlake.operators import cleaning, features
 from txnlake.plans.silver import build_silver, silver_job
-from txnlake.session import work_path
+from txnlake.session import stored, work_path
 from txnlake.sources.tables import bronze_scan, overwrite_table, table_path
 
 BRONZE = "bronze_landed"
@@ -28,6 +28,11 @@ def silver_rows(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.clean_events(bronze(spark, tables))
 
 
+def stored_rows(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    """Columns of the rows before features, written once for queries that read them twice."""
+    return stored(silver_rows(spark, tables).select(*columns), "silver-rows")
+
+
 def silver(spark: SparkSession, tables: str) -> DataFrame:
     """The full 44-column Silver table, computed from Bronze."""
     return build_silver(bronze(spark, tables))
@@ -100,14 +105,14 @@ def amount_stats_query(spark: SparkSession, tables: str) -> DataFrame:
 
 def amount_zscore_query(spark: SparkSession, tables: str) -> DataFrame:
     """Standard score of each Silver amount against all Silver rows."""
-    return features.outlier_features(silver_rows(spark, tables)).select(
+    return features.outlier_features(stored_rows(spark, tables, "event_id", "Amount")).select(
         "event_id", "Amount", "amount_zscore"
     )
 
 
 def high_amount_flag_query(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each Silver amount's standard score is above 2."""
-    return features.outlier_features(silver_rows(spark, tables)).select(
+    return features.outlier_features(stored_rows(spark, tables, "event_id", "Amount")).select(
         "event_id", "is_high_amount"
     )
 
@@ -115,7 +120,7 @@ def high_amount_flag_query(spark: SparkSession, tables: str) -> DataFrame:
 def high_amount_transactions(spark: SparkSession, tables: str) -> DataFrame:
     """The unusually large transactions: Silver rows flagged as high amounts."""
     return (
-        features.outlier_features(silver_rows(spark, tables))
+        features.outlier_features(stored_rows(spark, tables, "event_id", "Amount", "event_timestamp"))
         .filter(F.col("is_high_amount"))
         .select("event_id", "Amount", "amount_zscore", "event_timestamp")
     )

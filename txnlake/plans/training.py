@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnlake.models import evaluation, registry, training
-from txnlake.session import reliable_checkpoint
+from txnlake.session import stored
 from txnlake.sources.tables import DEFAULT_FORMAT, overwrite_table
 
 MODEL_TYPES = ("random_forest", "gbt")
@@ -58,7 +58,7 @@ class TrainingSet:
     @classmethod
     def from_silver(cls, silver: DataFrame) -> "TrainingSet":
         labelled = silver.withColumn(training.LABEL, training.label_of())
-        split = reliable_checkpoint(training.stratified_split(labelled))
+        split = training.stratified_split(labelled)
         train = split.filter(F.col("split") == "train")
         weights = training.class_weights(train)
         return cls(training.with_weights(train, weights), split.filter(F.col("split") == "test"))
@@ -89,9 +89,9 @@ def train_fraud_model(
         run_id = uuid.uuid4().hex
         model = training.train_model(data.train, kind, seed)
         model.save(registry.run_model_path(registry_root, run_id))
-        scored = training.score(model, data.test, keep=("event_id", training.LABEL))
+        scored = stored(training.score(model, data.test, keep=("event_id", training.LABEL)), "test-scores")
         metrics = evaluate(scored)
-        models[kind] = (run_id, model)
+        models[kind] = (model, scored)
         runs.append(
             {
                 "run_id": run_id, "experiment": EXPERIMENT, "model_type": kind, "model_version": None,
@@ -107,10 +107,9 @@ def train_fraud_model(
         return (-f1, -auc, run["model_type"])
 
     best = min(runs, key=rank)
-    best_model = models[best["model_type"]][1]
+    best_model, before = models[best["model_type"]]
     version = registry.register(spark, best_model, registry_root)
     reloaded = registry.load(registry_root, version)
-    before = training.score(best_model, data.test, keep=("event_id",))
     after = training.score(reloaded, data.test, keep=("event_id",))
     changed = before.join(after, "event_id").filter(
         (before["fraud_probability"] != after["fraud_probability"]) | (before["prediction"] != after["prediction"])

@@ -37,6 +37,17 @@ def work_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/txnlake-work/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh Parquet folder and read it back.
+
+    What follows starts from the written rows and reads only the columns it
+    needs; a lost executor costs a reread and not the steps before.
+    """
+    path = work_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
