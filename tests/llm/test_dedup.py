@@ -79,7 +79,9 @@ def test_sentences_join_up(text):
     assert "".join(sentences(text)) == text
 
 
-def test_near_vectors_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [16, 2048])
+def test_near_vectors_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr("txnlake.llm.vector_dedup.BLOCK", block)
     draw = np.random.default_rng(4)
     centre = draw.normal(size=16)
     vectors = [*(centre + draw.normal(size=16) * 0.14 for _ in range(120)), *draw.normal(size=(60, 16))]

@@ -4,8 +4,9 @@ On unit vectors a cosine is a distance, and the join is one within a radius.
 Each vector belongs to the cell of its nearest pivot.  By the triangle
 inequality, whatever lies within the radius r of a cell's vector is at most
 2 r further from that cell's pivot than from its own, so only such vectors
-are copied into the cell, and every cell is joined on its own.  A large cell
-is dealt into blocks.
+are copied into the cell, and every cell is joined on its own.  Two cells need
+to meet once, so vectors are copied only into cells before their own.  A large
+cell is dealt into blocks.
 """
 
 from __future__ import annotations
@@ -87,7 +88,8 @@ def _joined(distinct: DataFrame, cosine: float, pivots: int) -> DataFrame:
                     continue
                 distances = np.sqrt(np.maximum(0, 2 - 2 * unit(same["embedding"]) @ centres[size].T))
                 own = distances.argmin(1)
-                rows, cell = np.nonzero(distances <= distances.min(1, keepdims=True) + 2 * radius)
+                near = distances <= distances.min(1, keepdims=True) + 2 * radius
+                rows, cell = np.nonzero(near & (np.arange(distances.shape[1]) <= own[:, None]))
                 yield same.iloc[rows].assign(cell=cell, home=cell == own[rows])
 
     dealt = distinct.select("node", "label", "embedding", "copies").withColumn("size", F.size("embedding"))
@@ -103,9 +105,9 @@ def _joined(distinct: DataFrame, cosine: float, pivots: int) -> DataFrame:
     def every(n: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
 
-    columns = ["node", "embedding", "copies", *cell]
-    homes = dealt.where("home").select(*columns, F.lit(True).alias("home"), F.pmod(spread, "home_blocks").alias("i"), every("blocks").alias("j"))
-    others = dealt.select(*columns, F.lit(False).alias("home"), every("home_blocks").alias("i"), F.pmod(spread, "blocks").alias("j"))
+    columns = ["node", "embedding", "copies", "home", *cell]
+    homes = dealt.where("home").select(*columns, F.lit(True).alias("first"), F.pmod(spread, "home_blocks").alias("i"), every("blocks").alias("j"))
+    others = dealt.select(*columns, F.lit(False).alias("first"), every("home_blocks").alias("i"), F.pmod(spread, "blocks").alias("j"))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         return _block_links(block, cosine)
@@ -114,15 +116,21 @@ def _joined(distinct: DataFrame, cosine: float, pivots: int) -> DataFrame:
 
 
 def _block_links(block: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    homes, others = block[block["home"]], block[~block["home"]]
+    """Links between a cell's own vectors and all of its vectors.
+
+    A pair of its own vectors turns up both ways round; one with a vector of
+    another cell only here, and so counts for both.
+    """
+    homes, others = block[block["first"]], block[~block["first"]]
     if not len(homes) or not len(others):
         return pd.DataFrame({"node": [], "links": [], "root": []}, dtype="int64")
     of_home, of_other = homes["node"].to_numpy(), others["node"].to_numpy()
     linked = unit(homes["embedding"]) @ unit(others["embedding"]).T >= cosine
     linked &= of_home[:, None] != of_other
-    links = linked @ others["copies"].to_numpy()
     rows, columns = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
     near = linked[np.ix_(rows, columns)]
+    links = near @ others["copies"].to_numpy()[columns]
+    other_links = np.where(others["home"].to_numpy()[columns], 0, homes["copies"].to_numpy()[rows] @ near)
     roots, other_roots = of_home[rows], of_other[columns]
     far = np.iinfo(np.int64).max
     while len(rows):
@@ -134,7 +142,7 @@ def _block_links(block: pd.DataFrame, cosine: float) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "node": np.concatenate([of_home[rows], of_other[columns]]),
-            "links": np.concatenate([links[rows], np.zeros(len(columns), np.int64)]),
+            "links": np.concatenate([links, other_links]),
             "root": np.concatenate([roots, other_roots]),
         }
     )
