@@ -79,13 +79,13 @@ def test_sentences_join_up(text):
     assert "".join(sentences(text)) == text
 
 
-@pytest.mark.parametrize("block", [16, 2048])
-def test_near_vectors_equal_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, number", [(16, "double"), (2048, "float")])
+def test_near_vectors_equal_all_pairs(spark, monkeypatch, block, number):
     monkeypatch.setattr("txnlake.llm.vector_dedup.BLOCK", block)
     draw = np.random.default_rng(4)
     centre = draw.normal(size=16)
     vectors = [*(centre + draw.normal(size=16) * 0.14 for _ in range(120)), *draw.normal(size=(60, 16))]
-    rows = [(i, v.tolist(), i % 2) for i, v in enumerate(vectors)]
+    rows = [(i, v.astype("f4").tolist(), i % 2) for i, v in enumerate(vectors)]
     rows += [(500, rows[0][1], 0), (501, rows[0][1], None), (502, None, 0), (503, [0.0] * 16, 0), (504, [float("nan")] * 16, 0)]
     rows += [(505, [None] * 16, 0), (506, [float("inf")] * 16, 0), (507, [1.0], 0), (None, rows[0][1], 0)]
     usable = {i: (np.array(v) / np.linalg.norm(v), label) for i, v, label in rows[:181]}
@@ -94,7 +94,7 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch, block):
         return usable[a][1] == usable[b][1] and usable[a][0] @ usable[b][0] >= 0.98
 
     expected = smallest_reachable(list(usable), linked)
-    found = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    found = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, f"vec_id long, embedding array<{number}>, label int")).collect()}
     assert len(found) == len(rows)
     for i in found.keys() - {None}:
         links = sum(linked(i, j) for j in usable if j != i) if i in usable else 0

@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +35,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, pivots: int = PIVOTS)
     with nothing and kept.  Only vectors of equal length are compared.
     Repeated rows count as separate vectors, which their cosine of 1 links.
     """
-    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label")
+    number = "float" if dict(vectors.dtypes)["embedding"] == "array<float>" else "double"  # as compact as they come
+    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"), "label")
     usable = F.expr(
         "vec_id is not null and label is not null and coalesce(exists(embedding, x -> x <> 0), false)"
         " and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
@@ -65,12 +65,16 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, pivots: int = PIVOTS)
     )
 
 
-def unit(vectors: pa.Array | pd.Series) -> np.ndarray:
-    rows = np.stack(vectors.to_numpy(zero_copy_only=False) if isinstance(vectors, pa.Array) else vectors.to_numpy())
+def unit(rows: np.ndarray) -> np.ndarray:
     rows = rows / np.abs(rows).max(1, keepdims=True)  # very small or large numbers have no finite square
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def matrix(vectors: pa.Array) -> np.ndarray:
+    """Equally long vectors, at least one, as rows in double precision."""
+    return vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
+
+
 def _joined(distinct: DataFrame, cosine: float, pivots: int) -> DataFrame:
     """For each node and block: copies of linked nodes there, and the smallest node of its component there."""
     radius = float(np.sqrt(2 - 2 * cosine)) + 1e-9
@@ -78,23 +82,28 @@ def _joined(distinct: DataFrame, cosine: float, pivots: int) -> DataFrame:
     centres: dict[int, list] = {}
     for row in chosen:
         centres.setdefault(len(row.embedding), []).append(row.embedding)
-    centres = {size: unit(pd.Series(rows)) for size, rows in centres.items()}
+    centres = {size: unit(np.array(rows, float)) for size, rows in centres.items()}
 
-    def cells(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for size, same in batch.groupby(batch["embedding"].map(len)):
-                if size not in centres:
-                    yield same.assign(cell=0, home=True)
-                    continue
-                distances = np.sqrt(np.maximum(0, 2 - 2 * unit(same["embedding"]) @ centres[size].T))
-                own = distances.argmin(1)
-                near = distances <= distances.min(1, keepdims=True) + 2 * radius
-                rows, cell = np.nonzero(near & (np.arange(distances.shape[1]) <= own[:, None]))
-                yield same.iloc[rows].assign(cell=cell, home=cell == own[rows])
+            sizes = batch["size"].to_numpy()
+            for size in np.unique(sizes):
+                same = batch.filter(pa.array(sizes == size))
+                if size in centres:
+                    distances = np.sqrt(np.maximum(0, 2 - 2 * unit(matrix(same["embedding"])) @ centres[size].T))
+                    own = distances.argmin(1)
+                    near = distances <= distances.min(1, keepdims=True) + 2 * radius
+                    rows, cell = np.nonzero(near & (np.arange(distances.shape[1]) <= own[:, None]))
+                    home = cell == own[rows]
+                else:
+                    rows, cell, home = np.arange(len(same)), np.zeros(len(same)), np.ones(len(same), bool)
+                columns = [*same.take(pa.array(rows)).columns, pa.array(cell.astype(np.int32)), pa.array(home)]
+                yield pa.RecordBatch.from_arrays(columns, names=[*same.schema.names, "cell", "home"])
 
     dealt = distinct.select("node", "label", "embedding", "copies").withColumn("size", F.size("embedding"))
-    schema = f"node long, label {dict(distinct.dtypes)['label']}, embedding array<double>, copies long, size int, cell int, home boolean"
-    dealt = dealt.mapInPandas(cells, schema)
+    types = dict(distinct.dtypes)
+    schema = f"node long, label {types['label']}, embedding {types['embedding']}, copies long, size int, cell int, home boolean"
+    dealt = dealt.mapInArrow(cells, schema)
     cell = ["label", "size", "cell"]
     blocks = dealt.groupBy(*cell).agg(
         F.ceil(F.count("*") / BLOCK).alias("blocks"), F.ceil(F.count_if("home") / BLOCK).alias("home_blocks")
@@ -105,32 +114,40 @@ def _joined(distinct: DataFrame, cosine: float, pivots: int) -> DataFrame:
     def every(n: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
 
+    # A cell's own vectors make up the rows of a grid of tasks, all its vectors the columns.
+    # Where a vector's row and column cross, one copy serves as both.
     columns = ["node", "embedding", "copies", "home", *cell]
-    homes = dealt.where("home").select(*columns, F.lit(True).alias("first"), F.pmod(spread, "home_blocks").alias("i"), every("blocks").alias("j"))
-    others = dealt.select(*columns, F.lit(False).alias("first"), every("home_blocks").alias("i"), F.pmod(spread, "blocks").alias("j"))
+    dealt = dealt.select(*columns, "blocks", "home_blocks", F.pmod(spread, "home_blocks").alias("row"), F.pmod(spread, "blocks").alias("column"))
+    homes = dealt.where("home").select(*columns, "row", "column", F.col("row").alias("i"), every("blocks").alias("j"))
+    others = dealt.select(*columns, "row", "column", every("home_blocks").alias("i"), F.col("column").alias("j"))
+    grid = homes.select(*columns, "i", "j", F.lit(True).alias("first"), F.expr("column = j").alias("second")).unionByName(
+        others.where("not (home and i = row)").select(*columns, "i", "j", F.lit(False).alias("first"), F.lit(True).alias("second"))
+    )
 
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
+    def compare(block: pa.Table) -> pa.Table:
         return _block_links(block, cosine)
 
-    return homes.unionByName(others).groupBy(*cell, "i", "j").applyInPandas(compare, "node long, links long, root long")
+    return grid.groupBy(*cell, "i", "j").applyInArrow(compare, "node long, links long, root long")
 
 
-def _block_links(block: pd.DataFrame, cosine: float) -> pd.DataFrame:
+def _block_links(block: pa.Table, cosine: float) -> pa.Table:
     """Links between a cell's own vectors and all of its vectors.
 
     A pair of its own vectors turns up both ways round; one with a vector of
     another cell only here, and so counts for both.
     """
-    homes, others = block[block["first"]], block[~block["first"]]
-    if not len(homes) or not len(others):
-        return pd.DataFrame({"node": [], "links": [], "root": []}, dtype="int64")
-    of_home, of_other = homes["node"].to_numpy(), others["node"].to_numpy()
-    linked = unit(homes["embedding"]) @ unit(others["embedding"]).T >= cosine
+    first, second = np.flatnonzero(block["first"]), np.flatnonzero(block["second"])
+    if not len(first) or not len(second):
+        return pa.table({name: pa.array([], pa.int64()) for name in ("node", "links", "root")})
+    vectors = unit(matrix(block["embedding"].combine_chunks()))
+    nodes, copies, home = (block[name].to_numpy() for name in ("node", "copies", "home"))
+    of_home, of_other = nodes[first], nodes[second]
+    linked = vectors[first] @ vectors[second].T >= cosine
     linked &= of_home[:, None] != of_other
     rows, columns = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
     near = linked[np.ix_(rows, columns)]
-    links = near @ others["copies"].to_numpy()[columns]
-    other_links = np.where(others["home"].to_numpy()[columns], 0, homes["copies"].to_numpy()[rows] @ near)
+    links = near @ copies[second[columns]]
+    other_links = np.where(home[second[columns]], 0, copies[first[rows]] @ near)
     roots, other_roots = of_home[rows], of_other[columns]
     far = np.iinfo(np.int64).max
     while len(rows):
@@ -139,7 +156,7 @@ def _block_links(block: pd.DataFrame, cosine: float) -> pd.DataFrame:
         if (lower == roots).all() and (np.where(near, other_roots, far).min(1) >= roots).all():
             break
         roots = lower
-    return pd.DataFrame(
+    return pa.table(
         {
             "node": np.concatenate([of_home[rows], of_other[columns]]),
             "links": np.concatenate([links, other_links]),
