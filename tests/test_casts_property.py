@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 
 from txnlake.functions.casts import to_class, to_component, to_money
 
-NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-SPECIAL = re.compile(r"^[+-]?(nan|inf|infinity)$", re.IGNORECASE)
-PLAIN = re.compile(r"^([+-]?[0-9]+)(\.[0-9]*)?$")
+NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
+SPECIAL = re.compile(r"^[+-]?(nan|inf|infinity)\Z", re.IGNORECASE)
+PLAIN = re.compile(r"^([+-]?[0-9]+)(\.[0-9]*)?\Z")
 
 
 def money(text):

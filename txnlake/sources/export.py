@@ -22,8 +22,8 @@ def csv_scan(
     missing trailing fields read as null; quotes follow RFC 4180 (a quote
     inside a field is doubled).  When the export carries a line-number
     column it becomes ``line_no``; otherwise ``line_no`` is the position among
-    all lines, by file path and then by place in the file.  ``multi_line`` allows newlines inside quoted fields at the cost of
-    reading each file in one task.
+    all lines, by file path and then by place in the file.  ``multi_line`` allows
+    newlines inside quoted fields at the cost of reading each file in one task.
     """
     fields = ([line_no_column] if line_no_column else []) + list(EXPORT_FIELDS)
     schema = T.StructType([T.StructField(name, T.StringType()) for name in fields])
@@ -48,7 +48,7 @@ def csv_scan(
 
 
 def source_limit(df: DataFrame, n: int = 0) -> DataFrame:
-    """The n lines with the smallest ``line_no``; n <= 0 means every line.
+    """The n lines with the smallest ``line_no``, in that order; n <= 0 means every line.
 
     Independent of how the file was split: lines are cut at their exact
     position in the global order, whatever n is.
@@ -56,4 +56,4 @@ def source_limit(df: DataFrame, n: int = 0) -> DataFrame:
     if n <= 0:
         return df
     indexed = with_global_index(df, [F.col("line_no").asc_nulls_last()], "_seq")
-    return indexed.filter(F.col("_seq") < n).drop("_seq")
+    return indexed.filter(F.col("_seq") < n).orderBy("_seq").drop("_seq")
