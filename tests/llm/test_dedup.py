@@ -74,6 +74,40 @@ def test_repeated_passages_go_but_for_the_first(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_go_wherever_they_start_and_end(spark):
+    draw = random.Random(3)
+    passages = [[f"p{draw.randrange(10**6)}" for _ in range(n)] for n in (19, 20, 21, 33, 60, 400)]
+    texts = []
+    for _ in range(60):  # without any sentence's end
+        words = [f"w{draw.randrange(10**6)}" for _ in range(draw.randrange(90))]
+        for passage in draw.sample(passages, 3):
+            start = draw.randrange(len(passage) // 2) if draw.random() < 0.5 else 0
+            at = draw.randint(0, len(words))
+            words[at:at] = passage[start:]
+        texts.append(words)
+    seen, expected = set(), []
+    for words in texts:
+        gone = set()
+        for at in range(len(words) - 19):
+            window = tuple(words[at : at + 20])
+            if window in seen:
+                gone.update(range(at, at + 20))
+            seen.add(window)
+        expected.append([word for at, word in enumerate(words) if at not in gone])
+    docs = spark.createDataFrame([(i or None, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string").repartition(5)
+    found = {r.doc_id or 0: r for r in remove_repeated_passages(docs).collect()}
+    assert [found[i].text.split() for i in range(60)] == expected
+    assert [found[i].n_removed for i in range(60)] == [len(a) - len(b) for a, b in zip(texts, expected)]
+
+
+def test_passages_without_blanks_go(spark):
+    draw = random.Random(4)
+    own, passage = ["".join(chr(draw.randrange(0x4E00, 0x9FA0)) for _ in range(60)) for _ in range(2)], "".join(chr(draw.randrange(0x4E00, 0x9FA0)) for _ in range(50))
+    docs = spark.createDataFrame([(i, f"{text}。{passage}。{text[::-1]}") for i, text in enumerate(own)], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in remove_repeated_passages(docs).collect()}
+    assert found == {0: f"{own[0]}。{passage}。{own[0][::-1]}", 1: f"{own[1]}。{own[1][::-1]}"}
+
+
 @pytest.mark.parametrize("text", ["", "a", "A. B! c?\n\n d, e", "no end, " * 30, "\n \n", "Ünder Über"])
 def test_sentences_join_up(text):
     assert "".join(sentences(text)) == text

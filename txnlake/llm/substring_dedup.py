@@ -1,37 +1,53 @@
-"""Removing passages that repeat across documents, by hashed runs of sentences.
-
-A sentence ends after ``.``, ``!`` or ``?`` and at a line's end.  One also
-starts at a capitalised word, so that a passage pasted behind unfinished text
-is cut at its own start.  A sentence of more than LONG words counts by its
-clauses, which commas end.  From each sentence on, and up to each sentence, the
-shortest run of at least SENTENCES sentences and WORDS words is hashed.  Where
-a run occurs again, all its sentences go; its first occurrence stays.
+"""Removing passages that repeat across documents, found by hashes of their words.
+
+A passage is any run of at least WORDS words, wherever it starts and ends.
+White space doesn't count, and in scripts that don't put any between words,
+each character counts as one.  Where a run occurs again, its words go; its
+first occurrence stays.
+
+Every window of WORDS words has an anchor: of its runs of GRAM words, the one
+with the smallest hash.  Equal windows have equal anchors, and neighbouring
+windows mostly share theirs, so looking for anchors that occur again leaves few
+windows to compare.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.llm.shingles import run_hashes
+from txnlake.llm.shingles import BASE, mixed, run_hashes
 from txnlake.session import stored
 
-SENTENCES = 2
 WORDS = 20
+GRAM = 8
+#: So few words between a passage's end and a sentence's are alike by chance, and stay.
+JOINT = 2
 LONG = 12
+#: Anchors that occur again are looked up by this many bits of theirs; sharing them costs time only.
+FILTER_BITS = 27
 
-BREAK = regex.compile(r"[.!?]+\s+|\n\s*|\s(?=\p{Lu})")
+BREAK = regex.compile(r"[.!?]+\s+|[。！？｡]+\s*|\n\s*|\s(?=\p{Lu})")
 CLAUSE = regex.compile(r"(?<=,\s)")
 
+BLANK, JOINED, ALONE = range(3)
+#: Thai to Tibetan, Burmese, Khmer, Chinese and Japanese with their punctuation and wide forms.
+UNSPACED = [(0xE00, 0x109F), (0x1780, 0x17FF), (0x3001, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF01, 0xFF9F), (0x20000, 0x3FFFF)]
+KINDS = np.full(0x110000, JOINED, np.uint8)
+for low, high in UNSPACED:
+    KINDS[low : high + 1] = ALONE
+KINDS[[code for code in range(0x3001) if chr(code).isspace()]] = BLANK
+VALUES = np.where(KINDS == BLANK, np.uint64(0), mixed(np.arange(1, 0x110001, dtype=np.uint64) * np.uint64(BASE)))
+
 
 def sentences(text: str) -> list[str]:
-    """``text`` in pieces that join up to it again."""
+    """``text`` in pieces that join up to it again; commas also end those of more than LONG words."""
     cuts = [0, *(found.end() for found in BREAK.finditer(text)), len(text)]
     pieces = []
     for a, b in zip(cuts, cuts[1:]):
@@ -42,18 +58,31 @@ def sentences(text: str) -> list[str]:
     return pieces
 
 
-def runs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first sentence and end sentence of each hashed run; white space doesn't count."""
-    words = [piece.split() for piece in sentences(text or "")]
-    n = len(words)
-    before = np.concatenate([[0], np.cumsum([len(some) for some in words], dtype=np.int64)])
-    at = np.arange(n)
-    ends = np.maximum(np.searchsorted(before, before[:-1] + WORDS), at + SENTENCES)
-    starts = np.minimum(np.searchsorted(before, before[1:] - WORDS, "right") - 1, at + 1 - SENTENCES)
-    spans = np.unique(np.concatenate([at[ends <= n] * (n + 1) + ends[ends <= n], starts[starts >= 0] * (n + 1) + at[starts >= 0] + 1]))
-    starts, ends = np.divmod(spans, n + 1)
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(" ".join(some)) for some in words), np.uint64, n)
-    return run_hashes(hashes, starts, ends).view(np.int64), starts, ends
+def word_starts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of ``text``, and where its words start."""
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = KINDS[chars]
+    starts = kinds != BLANK
+    starts[1:] &= (kinds[:-1] != JOINED) | (kinds[1:] == ALONE)
+    return chars, np.flatnonzero(starts)
+
+
+def anchored(text: str | None) -> tuple[np.ndarray, ...]:
+    """The words' hashes; then, for windows in a row that share an anchor, its key, the first window and the end."""
+    chars, starts = word_starts(text or "")
+    n_windows = len(starts) - WORDS + 1
+    if n_windows < 1:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    words = run_hashes(VALUES[chars], starts, np.append(starts[1:], len(chars)))
+    at = np.arange(len(words) - GRAM + 1)
+    grams = run_hashes(words, at, at + GRAM)
+    least, anchors = grams[:n_windows].copy(), at[:n_windows].copy()
+    for k in range(1, WORDS - GRAM + 1):
+        less = grams[k : k + n_windows] < least
+        np.copyto(least, grams[k : k + n_windows], where=less)
+        np.copyto(anchors, at[k : k + n_windows], where=less)
+    firsts = np.flatnonzero(np.diff(anchors, prepend=-1))
+    return words, mixed(least[firsts]), firsts, np.append(firsts[1:], n_windows)
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -63,54 +92,102 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     a null doc_id is the smallest.  What remains of a text is unchanged, and
     a text that only repeats becomes empty.  Texts without repeats, empty and
     null ones stay as they are.  Rows that repeat a doc_id and its text count
-    as one document.  Adds n_removed, the number of sentences removed.
+    as one document.  Adds n_removed, the number of words removed.
     """
-    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"))
-    found = stored(docs.select("doc_id", F.xxhash64("text"), "text").mapInArrow(_runs, RUNS), "sentence-runs")
+    keyed = docs.select(F.struct("*").alias("row"), F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key")).alias("doc"))
+    texts = docs.select("doc_id", F.xxhash64("text"), "text")
+    found = stored(texts.mapInArrow(_runs(_repeated_anchors(texts)), RUNS), "repeated-runs")
 
-    again = found.groupBy("run").count().where("count > 1").select("run")
-    repeated = stored(found.join(again, "run"), "repeated-runs")
     place = F.struct("id", "text_key", "start")
-    first = repeated.groupBy("run").agg(F.min(place).alias("first"))
+    first = found.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     spans = (
-        repeated.join(first, "run")
+        found.join(first, "run")
         .where(place != F.col("first"))
-        .groupBy("id", "text_key")
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        .groupBy(F.struct("id", "text_key").alias("doc"))
+        .agg(F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("spans"))
     )
 
     @F.arrow_udf("struct<text string, n_removed int>")
     def removed(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = [_without(text.as_py(), some.as_py()) for text, some in zip(texts, spans)]
+        out = [_without(text.as_py(), some.values.to_numpy() if some.is_valid else None) for text, some in zip(texts, spans)]
         return pa.array(out, pa.struct([("text", pa.string()), ("n_removed", pa.int32())]))
 
-    same = keyed.id.eqNullSafe(spans.id) & (keyed.text_key == spans.text_key)
-    joined = keyed.join(spans, same, "left").select("row", "spans")
+    joined = keyed.join(spans, "doc", "left").select("row", "spans")
     cleaned = joined.select("row", removed("row.text", "spans").alias("cleaned"))
     columns = [F.col(f"row.`{c}`") if c != "text" else F.col("cleaned.text") for c in docs.columns if c != "n_removed"]
     return cleaned.select(*columns, "cleaned.n_removed")
 
 
-RUNS = "run long, id long, text_key long, start int, end int"
+def _repeated_anchors(texts: DataFrame) -> Broadcast:
+    """Bits of the anchors that occur again, and of those among them whose windows differ."""
+    seen = texts.select("text").mapInArrow(_anchors, "anchor long, windows int").groupBy("anchor")
+    again = seen.agg(F.count("*").alias("n"), (F.min("windows") != F.max("windows")).alias("differ")).where("n > 1")
+    slot = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63))")
+    bits = again.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit), F.bit_or(F.when(F.col("differ"), bit).otherwise(F.lit(0))))
+    at, *columns = (column.to_numpy() for column in bits.toArrow().columns)
+    filters = np.zeros((2, 1 << FILTER_BITS - 6), np.int64)
+    filters[:, at] = columns
+    return texts.sparkSession.sparkContext.broadcast(filters.view(np.uint64))
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [runs(text.as_py()) for text in batch.column(2)]
-        rows = np.repeat(np.arange(len(found)), [len(hashes) for hashes, _, _ in found])
-        hashes, starts, ends = (np.concatenate([each[k] for each in found]) for k in range(3))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes), batch.column(0).cast(pa.int64()).take(rows), batch.column(1).take(rows)]
-            + [pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
-            names=["run", "id", "text_key", "start", "end"],
-        )
-
-
-def _without(text: str | None, spans: list[dict] | None) -> dict:
-    if not text or not spans:
+        anchors, windows = [], []
+        for text in batch.column(0):
+            words, keys, firsts, ends = anchored(text.as_py())
+            anchors.append(keys)
+            windows.append(run_hashes(words, firsts, ends + WORDS - 1))
+        if anchors:
+            columns = [np.concatenate(anchors).view(np.int64), np.concatenate(windows).astype(np.uint32).view(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["anchor", "windows"])
+
+
+RUNS = "run long, id long, text_key long, start int, end int"
+
+
+def _runs(shared: Broadcast) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds the runs that may repeat: single windows if others with their anchor differ, else all of an anchor's as one."""
+
+    def found(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words, keys, firsts, ends = anchored(text)
+        slots = keys >> np.uint64(64 - FILTER_BITS)
+        repeated, single = ((bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool) for bits in shared.value)
+        windows = np.flatnonzero(np.repeat(single, ends - firsts))
+        whole = repeated & ~single
+        starts, ends = np.append(firsts[whole], windows), np.append(ends[whole], windows + 1) + WORDS - 1
+        return run_hashes(words, starts, ends), starts, ends
+
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            each = [found(text.as_py()) for text in batch.column(2)]
+            if not each:
+                continue
+            rows = np.repeat(np.arange(len(each)), [len(hashes) for hashes, _, _ in each])
+            hashes, starts, ends = (np.concatenate(some) for some in zip(*each))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), batch.column(0).cast(pa.int64()).take(rows), batch.column(1).take(rows)]
+                + [pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
+                names=["run", "id", "text_key", "start", "end"],
+            )
+
+    return runs
+
+
+def _without(text: str | None, spans: np.ndarray | None) -> dict:
+    """``text`` without its words from each span's upper 32 bits up to its lower ones."""
+    if not text or spans is None:
         return {"text": text, "n_removed": 0}
-    pieces = sentences(text)
-    gone = np.zeros(len(pieces), bool)
-    for span in spans:
-        gone[span["start"] : span["end"]] = True
-    return {"text": "".join(piece for piece, out in zip(pieces, gone) if not out), "n_removed": int(gone.sum())}
+    starts = word_starts(text)[1]
+    steps = np.zeros(len(starts) + 1, np.int64)
+    np.add.at(steps, spans >> 32, 1)
+    np.add.at(steps, spans & 0xFFFFFFFF, -1)
+    edges = np.flatnonzero(np.diff(np.cumsum(steps) > 0, prepend=False))
+    borders = np.searchsorted(starts, np.cumsum([0, *map(len, sentences(text))]))
+    kept, done, n_removed = [], 0, 0
+    for start, end in edges.reshape(-1, 2):
+        after, before = borders[np.searchsorted(borders, start)], borders[np.searchsorted(borders, end, "right") - 1]
+        start, end = after if after <= start + JOINT else start, before if before >= end - JOINT else end
+        kept.append(text[done : starts[start] if start else 0])
+        done, n_removed = starts[end] if end < len(starts) else len(text), n_removed + int(end - start)
+    return {"text": "".join(kept) + text[done:], "n_removed": n_removed}
