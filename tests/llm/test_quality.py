@@ -55,6 +55,13 @@ def test_lattice_sums_every_segmentation():
     assert pieces.score(words, pieces.first_scores) == pytest.approx([math.log(every_way(b" " + word)) for word in words])
 
 
+def test_lattice_holds_long_pieces():
+    pieces = lattice(RANKS)
+    for word in (b"international", b"infrastructure"):
+        whole = pieces.first_scores[pieces.pieces.index(b" " + word)]
+        assert pieces.score([word], pieces.first_scores)[0] >= whole
+
+
 def test_scores_and_base(spark):
     texts = ["the cat sat on The mat", "the dog", None, "", "a cat and a dog", "x" * 3000, "unseen nation"]
     rows = [(i, text, i == 6) for i, text in enumerate(texts)] + [(None, "the dog", None)]

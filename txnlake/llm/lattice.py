@@ -29,8 +29,6 @@ from txnlake.llm.byte_bpe import vocabulary
 from txnlake.llm.shingles import LOWER, mixed
 from txnlake.session import stored
 
-#: The longest piece that is used, in bytes.  All single bytes are pieces, so every text has a score.
-LONGEST = 12
 PASSES = 2
 #: Characters of text whose words share one dictionary.
 CHUNK_CHARS = 16_000_000
@@ -42,12 +40,16 @@ FILTER_BITS = 22
 
 
 class Lattice:
-    """The pieces of a vocabulary, found in many words of one length at once."""
+    """The pieces of a vocabulary, found in many words of one length at once.
+
+    All single bytes are pieces, so every text has a score.
+    """
 
     def __init__(self, ranks_path: str):
         tokens = vocabulary(ranks_path).tokens
-        fits = [i for i, token in enumerate(tokens) if len(token) == 1 or len(token) <= LONGEST and self._usable(token)]
+        fits = [i for i, token in enumerate(tokens) if len(token) == 1 or self._usable(token)]
         self.pieces = [tokens[i] for i in fits]
+        self.sizes = sorted({len(piece) for piece in self.pieces})
         self.first_scores = np.log(1 / (np.array(fits) + 100.0))
         self.first_scores -= np.log(np.exp(self.first_scores).sum())
         hashes = np.zeros(len(fits), np.uint64)
@@ -72,8 +74,10 @@ class Lattice:
         found = {}
         for start in range(words.shape[1]):
             hashes = np.zeros(len(words), np.uint64)
-            for end in range(start + 1, min(start + LONGEST, words.shape[1]) + 1):
+            for end in range(start + 1, min(start + self.sizes[-1], words.shape[1]) + 1):
                 hashes = hashes * STEP + words[:, end - 1] + np.uint64(1)
+                if end - start not in self.sizes:
+                    continue
                 rows = np.flatnonzero(self.filter[self._slot(hashes)])
                 at = np.minimum(np.searchsorted(self.hashes, hashes[rows]), len(self.hashes) - 1)
                 real = self.hashes[at] == hashes[rows]
@@ -87,12 +91,12 @@ class Lattice:
         sums = np.full((length + 1, n), -np.inf)
         sums[length if backward else 0] = 0.0
         for at in range(length - 1, -1, -1) if backward else range(1, length + 1):
-            parts = np.full((LONGEST, n), -np.inf)
-            for size in range(1, LONGEST + 1):
-                start, end = (at, at + size) if backward else (at - size, at)
-                if (start, end) in matches:
-                    rows, pieces = matches[start, end]
-                    parts[size - 1, rows] = sums[end if backward else start, rows] + scores[pieces]
+            spans = [(at, at + size) if backward else (at - size, at) for size in self.sizes]
+            spans = [span for span in spans if span in matches]
+            parts = np.full((len(spans), n), -np.inf)
+            for part, (start, end) in zip(parts, spans):
+                rows, pieces = matches[start, end]
+                part[rows] = sums[end if backward else start, rows] + scores[pieces]
             most = parts.max(0)
             sums[at] = most + np.log(np.exp(parts - most).sum(0))
         return sums
