@@ -44,6 +44,13 @@ def test_urls(spark):
     assert judge_urls(pages.limit(0), URL_RULES).count() == 0
 
 
+def test_url_model_reads_whole_urls(spark):
+    urls = [f"https://a{i}.com/x?good=yes{i}" for i in range(20)] + [f"https://b{i}.net/es/x?spam=zzz{i}" for i in range(20)]
+    urls += ["https://c.org/x?good=yes", "https://c.org/x?spam=zzz", "c.org/good=yes", "c.org/spam=zzz"]
+    found = {r.page_id: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), URL_RULES).collect()}
+    assert found[40].score > found[41].score and found[42].score > found[43].score
+
+
 def test_lattice_sums_every_segmentation():
     pieces = lattice(RANKS)
     probability = dict(zip(pieces.pieces, map(math.exp, pieces.first_scores)))

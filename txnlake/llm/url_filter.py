@@ -108,8 +108,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], sample: int =
 
     ``rules`` are pairs of a verdict and "host/path"; a rule fits its host,
     all subdomains and every path that begins with its own, and the longest
-    one decides.  The model decides on the rest, null and empty URLs
-    included; it is fitted to up to ``sample`` URLs of each verdict, those of
+    one decides.  The model reads whole URLs and decides on the rest, null
+    and empty ones included; it is fitted to up to ``sample`` URLs of each verdict, those of
     the smallest hash.  ``score`` is its log-likelihood difference.
     """
     host, path = host_and_path(F.col("url"))
@@ -117,7 +117,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], sample: int =
     judged = judged.withColumn("ruling", ruling(F.col("host"), F.col("path"), rules))
 
     def examples(verdict: str) -> list[str]:
-        own = judged.where(F.col("ruling.verdict") == verdict).select(F.concat("host", "path").alias("text")).distinct()
+        own = judged.where(F.col("ruling.verdict") == verdict).select(F.col("url").alias("text")).distinct()
         return [row.text for row in own.orderBy(F.xxhash64("text"), "text").limit(sample).collect()]
 
     model = pages.sparkSession.sparkContext.broadcast(UrlModel(examples("allow"), examples("block")))
@@ -126,7 +126,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], sample: int =
     def score(texts: pa.Array) -> pa.Array:
         return pa.array([model.value.score(text.as_py()) for text in texts])
 
-    scored = judged.withColumn("score", score(F.concat("host", "path")))
+    scored = judged.withColumn("score", score(F.coalesce("url", F.lit(""))))
     by_model = F.when(F.col("score") < F.lit(model.value.threshold), "block").otherwise("allow")
     return scored.select(
         "page_id", "host", "path", F.col("ruling.rule").alias("rule"), F.coalesce("ruling.verdict", by_model).alias("verdict"), "score"
