@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.llm.byte_bpe import bpe_decode, bpe_encode
+from txnlake.llm.centroid_clusters import cluster_vectors
+from txnlake.llm.filter_audit import filter_audit
 from txnlake.llm.host_rules import judged, measured
 from txnlake.llm.lattice import score_documents
 from txnlake.llm.near_dedup import near_duplicates
 from txnlake.llm.packing import pack_documents
+from txnlake.llm.projection_forest import nearest_neighbours
 from txnlake.llm.substring_dedup import remove_repeated_passages
 from txnlake.llm.token_counts import token_count
 from txnlake.llm.token_store import read_token_store, write_token_store
@@ -43,6 +46,10 @@ def documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
+def embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    return spark.read.parquet(f"{tables}/embeddings.parquet")
+
+
 def passage_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the passages that an earlier one holds."""
     return remove_repeated_passages(documents(spark, tables))
@@ -61,7 +68,7 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 def vector_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of almost parallel embeddings within each label."""
-    return near_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+    return near_vectors(embeddings(spark, tables))
 
 
 def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
@@ -112,3 +119,18 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     measures = stored(measured(documents(spark, tables)).drop("text"), "quality-measures")
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged(measures).select(*columns, "source", "n_lines")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest embeddings found for every fiftieth vec_id."""
+    return nearest_neighbours(embeddings(spark, tables), "vec_id % 50 = 0")
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five document filters remove in every language, order and step."""
+    return filter_audit(documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet"))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's cluster among 16, after three rounds."""
+    return cluster_vectors(embeddings(spark, tables))
