@@ -125,17 +125,19 @@ def _searched(distinct: DataFrame, k: int, share: float, trees: int, sample: int
         by_size.setdefault(len(row.embedding), []).append(row.embedding)
     forests = {size: Forest(unit(np.array(rows, float)), trees, LEAF) for size, rows in by_size.items()}
 
-    def leaves(embedding: list[float], asked: bool) -> tuple[list[int], list[int]]:
-        """Where the vector lies, and where it searches.  Lengths that the sample lacks have one leaf."""
-        if len(embedding) not in forests:
-            return [0], [0] if asked else []
-        forest, vector = forests[len(embedding)], unit(np.array([embedding], float))
-        return forest.leaves(vector)[0].tolist(), forest.search(vector[0], share) if asked else []
-
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Adds the leaves that hold each vector and those that it searches, if it is asked for."""
         for batch in batches:
-            each = [leaves(*row) for row in zip(batch["embedding"].to_pylist(), batch["asked"].to_pylist())]
-            lists = [pa.array([row[i] for row in each], pa.list_(pa.int32())) for i in (0, 1)]
+            asked, sizes = batch["asked"].to_pylist(), np.array([len(vector) for vector in batch["embedding"]])
+            held, searched = [[0]] * len(batch), [[0] if ask else [] for ask in asked]  # for lengths that the sample lacks
+            for size in forests.keys() & set(sizes.tolist()):
+                rows = np.flatnonzero(sizes == size)
+                vectors = unit(matrix(batch["embedding"].take(pa.array(rows))))
+                for row, vector, leaves in zip(rows.tolist(), vectors, forests[size].leaves(vectors).tolist()):
+                    held[row] = leaves
+                    if asked[row]:
+                        searched[row] = forests[size].search(vector, share)
+            lists = [pa.array(leaves, pa.list_(pa.int32())) for leaves in (held, searched)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *lists], names=[*batch.schema.names, "held", "searched"])
 
     schema = f"node long, embedding {dict(distinct.dtypes)['embedding']}, first_id long, asked boolean, held array<int>, searched array<int>"
