@@ -12,9 +12,10 @@ from txnlake.functions.timestamps import format_utc_timestamp, parse_event_times
 from txnlake.models.training import feature_importance, train_model
 from txnlake.operators.cleaning import clean_events
 from txnlake.operators.diagnostics import dropped_row_counts
+from txnlake.plans.cli import main
 from txnlake.plans.publish import publish_job
 from txnlake.schema import AUDIT_COLUMNS, BRONZE_SCHEMA, COMPONENTS, EXPORT_FIELDS, TOPIC_SCHEMA
-from txnlake.sources.tables import overwrite_table
+from txnlake.sources.tables import load_table, overwrite_table
 from txnlake.sources.topic import Topic, read_topic
 from txnlake.streaming.bronze import BronzeTarget, run_bronze_ingest, start_bronze_stream
 
@@ -134,5 +135,33 @@ def test_overwriting_replaces_rows_and_schema(spark, scratch):
     path = os.path.join(scratch, "table")
     overwrite_table(spark.range(5).withColumn("old", F.lit(1)), path)
     overwrite_table(spark.range(2).withColumn("new", F.lit("x")), path)
-    table = spark.read.parquet(path)
+    table = load_table(spark, path)
     assert table.columns == ["id", "new"] and table.count() == 2
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark, scratch):
+    path = os.path.join(scratch, "table")
+    spark.range(3).write.parquet(path)  # a plain table, as another writer left it
+    assert load_table(spark, path).count() == 3
+    overwrite_table(spark.range(5), path)
+    reading = load_table(spark, path)
+    broken = spark.range(0, 100, 1, 50).select(F.expr("if(id = 99, raise_error('made-up fault'), id)").cast("long").alias("id"))
+    with pytest.raises(Exception, match="made-up fault"):
+        overwrite_table(broken, path)
+    assert load_table(spark, path).count() == 5
+    overwrite_table(load_table(spark, path).where("id > 2").withColumn("more", F.lit(1)), path)  # reads what it replaces
+    assert sorted(map(tuple, load_table(spark, path).collect())) == [(3, 1), (4, 1)]
+    assert reading.count() == 5  # a reader keeps the version that it began with
+
+
+def test_the_silver_job_reads_earlier_bronze_rows(spark, scratch, monkeypatch):
+    at = datetime.datetime(2026, 3, 4)
+    tables = {name: os.path.join(scratch, name) for name in ("bronze", "earlier")}
+    for offset, path in enumerate(tables.values()):
+        rows = [(None, json.dumps(_payload(offset)), *RECORD, offset, at, 0, at)]
+        spark.createDataFrame(rows, BRONZE_SCHEMA).write.parquet(path)
+    silver = os.path.join(scratch, "silver")
+    for name, value in {"BRONZE_OUTPUT_PATH": tables["bronze"], "BRONZE_EARLIER_PATH": tables["earlier"], "SILVER_OUTPUT_PATH": silver}.items():
+        monkeypatch.setenv(name, value)
+    assert main(["silver"]) == 0
+    assert sorted(r.event_id for r in load_table(spark, silver).collect()) == ["e0", "e1"]

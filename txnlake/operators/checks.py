@@ -95,3 +95,13 @@ def gold_checks(scored: DataFrame, hourly: DataFrame) -> DataFrame:
         (F.col("_hours.valid") == 24).alias("all_hours"),
         F.try_divide(F.col("_fraud").cast("double"), F.nullif(F.col("scored_rows"), F.lit(0))).alias("fraud_rate"),
     )
+
+
+def table_totals(silver: DataFrame, stage: str) -> DataFrame:
+    """One row that tells Silver tables apart: rows, total amount and frauds, under the name of a ``stage``."""
+    return silver.agg(
+        F.lit(stage).alias("stage"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum("Amount").cast("decimal(28,2)").alias("total_amount"),
+        F.count_if(F.col("Class") == 1).alias("fraud_count"),
+    )

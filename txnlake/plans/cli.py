@@ -24,6 +24,7 @@ from txnlake.plans.publish import publish_job
 from txnlake.plans.settings import Settings
 from txnlake.plans.silver import silver_job
 from txnlake.plans.training import batch_score, train_fraud_model
+from txnlake.sources.tables import load_table
 from txnlake.streaming.bronze import BronzeTarget, run_bronze_ingest, start_bronze_stream
 
 log = logging.getLogger("txnlake")
@@ -59,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         log.info("published %d events", sent)
     elif args.job == "bronze":
         settings.require("bronze_path", "bronze_checkpoint")
-        target = BronzeTarget(settings.bronze_path, settings.bronze_checkpoint, fmt)
+        target = BronzeTarget(settings.bronze_path, settings.bronze_checkpoint, fmt, settings.bronze_earlier)
         if args.continuous:
             start_bronze_stream(spark, settings.topic_handle(), target, False, args.every).awaitTermination()
             return 0
@@ -67,19 +68,19 @@ def main(argv: list[str] | None = None) -> int:
         log.info("bronze caught up after %d micro-batches", batches)
     elif args.job == "silver":
         settings.require("bronze_path", "silver_path")
-        silver_job(spark, settings.bronze_path, settings.silver_path, fmt)
+        silver_job(spark, settings.bronze_path, settings.silver_path, fmt, settings.bronze_earlier)
     elif args.job == "gold":
         settings.require("silver_path", "scores_path", "gold_root")
-        silver = spark.read.format(fmt).load(settings.silver_path)
-        scores = spark.read.format(fmt).load(settings.scores_path)
+        silver = load_table(spark, settings.silver_path, fmt)
+        scores = load_table(spark, settings.scores_path, fmt)
         build_gold(spark, silver, scores, settings.gold_root, settings.model_version, fmt).show()
     elif args.job == "train":
         settings.require("silver_path", "model_root")
-        silver = spark.read.format(fmt).load(settings.silver_path)
+        silver = load_table(spark, settings.silver_path, fmt)
         train_fraud_model(spark, silver, settings.model_root).show(truncate=False)
     elif args.job == "score":
         settings.require("silver_path", "model_root")
-        silver = spark.read.format(fmt).load(settings.silver_path)
+        silver = load_table(spark, settings.silver_path, fmt)
         batch_score(spark, silver, settings.model_root, f"{settings.model_root}/predictions", args.version)
     return 0
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from txnlake.operators import aggregates, scores
 from txnlake.schema import DEFAULT_MODEL_VERSION
-from txnlake.sources.tables import DEFAULT_FORMAT, overwrite_table
+from txnlake.sources.tables import DEFAULT_FORMAT, load_table, overwrite_table
 
 GOLD_TABLES = ("gold_fraud_scores", "gold_by_customer", "gold_by_merchant", "gold_by_hour")
 
@@ -53,12 +53,23 @@ def build_gold(
     """
     snapshot = f"{root.rstrip('/')}/_silver_snapshot"
     overwrite_table(silver, snapshot, fmt)
-    frozen = spark.read.format(fmt).load(snapshot)
+    return write_gold(spark, load_table(spark, snapshot, fmt), score_records, root, model_version, fmt)
+
+
+def write_gold(
+    spark: SparkSession,
+    silver: DataFrame,
+    score_records: DataFrame,
+    root: str,
+    model_version: str = DEFAULT_MODEL_VERSION,
+    fmt: str = DEFAULT_FORMAT,
+) -> DataFrame:
+    """Like :func:`build_gold` for Silver rows that are stored already, such as a version of the Silver table."""
     counts = []
-    for name, table in gold_tables(frozen, score_records, model_version).items():
+    for name, table in gold_tables(silver, score_records, model_version).items():
         path = f"{root.rstrip('/')}/{name}"
         overwrite_table(table, path, fmt)
-        counts.append((name, spark.read.format(fmt).load(path).count()))
+        counts.append((name, load_table(spark, path, fmt).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint").select(
         "table_name", F.col("row_count").cast("bigint")
     )

@@ -23,6 +23,7 @@ class Settings:
     csv_line_no: str | None
     bronze_path: str | None
     bronze_checkpoint: str | None
+    bronze_earlier: str | None
     silver_path: str | None
     gold_root: str | None
     scores_path: str | None
@@ -40,6 +41,7 @@ class Settings:
             csv_line_no=_env("PRODUCER_CSV_LINE_NO"),
             bronze_path=_env("BRONZE_OUTPUT_PATH"),
             bronze_checkpoint=_env("BRONZE_CHECKPOINT_PATH"),
+            bronze_earlier=_env("BRONZE_EARLIER_PATH"),
             silver_path=_env("SILVER_OUTPUT_PATH"),
             gold_root=_env("GOLD_OUTPUT_PATH"),
             scores_path=_env("SCORE_RECORDS_PATH"),

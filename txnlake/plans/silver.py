@@ -16,7 +16,7 @@ from txnlake.operators.ordering import BLOCK_ROWS
 from txnlake.operators.cleaning import clean_events
 from txnlake.operators.features import silver_features
 from txnlake.schema import SILVER_COLUMNS
-from txnlake.sources.tables import DEFAULT_FORMAT, bronze_scan, overwrite_table
+from txnlake.sources.tables import DEFAULT_FORMAT, bronze_scan, load_table, overwrite_table
 
 
 def build_silver(bronze: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -30,11 +30,13 @@ def silver_job(
     bronze_path: str,
     silver_path: str,
     fmt: str = DEFAULT_FORMAT,
+    earlier: str | None = None,
 ) -> DataFrame:
     """Read the whole Bronze table, rebuild Silver and overwrite it, schema included.
 
-    Returns the Silver table as read back from ``silver_path``.
+    ``earlier`` names the folder of rows landed before the Bronze table began,
+    if there is one.  Returns the Silver table as read back from ``silver_path``.
     """
-    silver = build_silver(bronze_scan(spark, bronze_path, fmt))
+    silver = build_silver(bronze_scan(spark, bronze_path, fmt, earlier))
     overwrite_table(silver, silver_path, fmt)
-    return spark.read.format(fmt).load(silver_path)
+    return load_table(spark, silver_path, fmt)

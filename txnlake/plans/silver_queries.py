@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from txnlake.operators import cleaning, features
 from txnlake.plans.silver import build_silver, silver_job
 from txnlake.session import stored, work_path
-from txnlake.sources.tables import bronze_scan, overwrite_table, table_path
+from txnlake.sources.tables import bronze_scan, load_table, overwrite_table, table_path
 
 BRONZE = "bronze_landed"
 
@@ -140,4 +140,4 @@ def silver_overwrite_sink_query(spark: SparkSession, tables: str) -> DataFrame:
     )
     overwrite_table(stale, target)
     overwrite_table(silver(spark, tables), target)
-    return spark.read.parquet(target)
+    return load_table(spark, target)

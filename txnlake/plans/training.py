@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from txnlake.models import evaluation, registry, training
 from txnlake.session import stored
-from txnlake.sources.tables import DEFAULT_FORMAT, overwrite_table
+from txnlake.sources.tables import DEFAULT_FORMAT, load_table, overwrite_table
 
 MODEL_TYPES = ("random_forest", "gbt")
 EXPERIMENT = "card-fraud-detection"
@@ -150,4 +150,4 @@ def batch_score(
         F.lit(chosen).alias("model_version"),
     )
     overwrite_table(predictions, predictions_path, fmt)
-    return spark.read.format(fmt).load(predictions_path)
+    return load_table(spark, predictions_path, fmt)

@@ -7,10 +7,15 @@ each table as ``<folder>/<name>.parquet``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_FORMAT = "parquet"
 
+# Folders of a table that has been replaced: its versions, and a file for each complete one.
+VERSIONS, COMMITS = "_versions", "_commits"
+
 
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` in a folder of tables."""
@@ -37,23 +42,54 @@ def bronze_scan(
 
 def holds_foreign_rows(spark: SparkSession, path: str) -> bool:
     """Whether a file table has data files but no commit log of a streaming sink."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, folder = _folder(spark, path)
     if not files.exists(folder):
         return False
     names = [entry.getPath().getName() for entry in files.listStatus(folder)]
     return "_spark_metadata" not in names and any(not name.startswith(("_", ".")) for name in names)
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: list[str] | None = None) -> None:
-    """Replace both the data and the schema of the table at ``path``."""
-    writer = df.write.format(fmt).mode("overwrite")
-    if fmt == "delta":
-        writer = writer.option("overwriteSchema", "true")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+def _folder(spark: SparkSession, path: str):
+    """The file system of ``path`` and its handle there."""
+    handle = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return handle.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), handle
+
+
+def _commits(spark: SparkSession, path: str) -> list[str]:
+    """The names of the table's commits, oldest first."""
+    files, folder = _folder(spark, f"{path.rstrip('/')}/{COMMITS}")
+    return sorted(entry.getPath().getName() for entry in files.listStatus(folder)) if files.exists(folder) else []
+
+
+def _version(path: str, commit: str) -> str:
+    return f"{path.rstrip('/')}/{VERSIONS}/{commit.split('-')[1]}"
 
 
-def append_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
-    df.write.format(fmt).mode("append").save(path)
+def load_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """The table at ``path``: its last complete version, or the folder's own rows if it was never replaced.
+
+    The DataFrame stays on the version that was current when it was made.
+    """
+    commits = _commits(spark, path) if fmt != "delta" else []
+    return spark.read.format(fmt).load(_version(path, commits[-1]) if commits else path)
+
+
+def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
+    """Replace both the data and the schema of the table at ``path``, all at once.
+
+    Delta tables do so themselves.  Others are written to a version folder
+    of their own, and an empty file named like it then makes it the current
+    one.  Until that file exists, readers (:func:`load_table`) find the old
+    table, also when a write breaks off.  ``df`` may read the table it
+    replaces.  Old versions stay, for readers that still use them; folders
+    under ``_versions`` other than the last may be removed at any time
+    after that.
+    """
+    if fmt == "delta":
+        df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").save(path)
+        return
+    spark, name = df.sparkSession, uuid.uuid4().hex
+    df.write.format(fmt).save(_version(path, f"-{name}"))
+    number = max((int(commit.split("-")[0]) for commit in _commits(spark, path)), default=0) + 1
+    files, commit = _folder(spark, f"{path.rstrip('/')}/{COMMITS}/{number:010d}-{name}")
+    files.create(commit, False).close()
