@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pandas as pd
 
-TABLES = ("bronze_landed", "score_records", "model_runs", "source_rows", "topic_records")
+TABLES = ("bronze_landed", "score_records", "model_runs", "source_rows", "topic_records", "training_scores")
 
 
 def duck(tables: str, sql: str) -> pd.DataFrame:

@@ -50,6 +50,7 @@ CASES = [
     ("late_arrivals", g.late_arrivals_query, GS.LATE_ARRIVALS_SQL),
     ("ingest_batches", g.ingest_batches_query, GS.INGEST_BATCHES_SQL),
     ("model_version_comparison", g.model_version_comparison_query, GS.MODEL_VERSION_COMPARISON_SQL),
+    ("score_drift", g.score_drift_query, GS.SCORE_DRIFT_SQL),
     ("customer_velocity", g.customer_velocity_query, GS.CUSTOMER_VELOCITY_SQL),
 ]
 

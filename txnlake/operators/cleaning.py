@@ -29,14 +29,14 @@ def parse_payload(value: Column | str = "value") -> Column:
     return F.get(F.filter(F.array(objects), lambda found: F.size(found) == 1), F.lit(0)).getItem(0)
 
 
-def payload_flatten(bronze: DataFrame) -> DataFrame:
-    """Lift the 33 payload fields to columns and keep the three audit columns.
+def payload_flatten(bronze: DataFrame, keep: Sequence[str] = AUDIT_COLUMNS) -> DataFrame:
+    """Lift the 33 payload fields to columns and keep the three audit columns, or others.
 
     The parse runs once per row: ``inline`` over a one-element array is a
     generator, which a later filter cannot be pushed through, so Catalyst
     does not copy ``from_json`` into every field reference.
     """
-    return bronze.select(F.inline(F.array(parse_payload("value"))), *AUDIT_COLUMNS)
+    return bronze.select(F.inline(F.array(parse_payload("value"))), *keep)
 
 
 def typed_casts(df: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,12 +21,15 @@ def transaction_feed(silver_with_ts: DataFrame, k: int = 50) -> DataFrame:
     )
 
 
+def decile(p: Column) -> Column:
+    """0 to 9 for a probability, those outside [0, 1] counting with the nearest; null for null and NaN."""
+    return F.when(p.isNotNull() & ~F.isnan(p), F.least(F.greatest(F.floor(p * 10), F.lit(0)), F.lit(9))).cast("int")
+
+
 def fraud_distribution(scored: DataFrame) -> DataFrame:
     """Scored events counted by probability decile (0 to 9) and true label."""
-    p = F.col("fraud_probability")
-    decile = F.when(p.isNotNull() & ~F.isnan(p), F.least(F.greatest(F.floor(p * 10), F.lit(0)), F.lit(9)))
     label = F.when(F.col("Class") == 1, 1).otherwise(0)
-    return scored.groupBy(decile.cast("int").alias("decile"), label.alias("label")).agg(
+    return scored.groupBy(decile(F.col("fraud_probability")).alias("decile"), label.alias("label")).agg(
         F.count(F.lit(1)).alias("txn_count")
     )
 

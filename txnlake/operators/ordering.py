@@ -38,6 +38,20 @@ _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 BLOCK_ROWS = 100_000
 
 
+def _stored_ranges(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """The rows sorted and stored once, with their range's number and their place in it."""
+    n = partitions or shuffle_partitions(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    ranged = stored(ranged, "ordered-rows")
+    return ranged.select(
+        "*", F.shiftright("_mid", _LOCAL_BITS).cast("int").alias("_range"), F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK)).alias("_local")
+    ).drop("_mid")
+
+
 def with_global_index(
     df: DataFrame,
     order: Sequence[Column],
@@ -48,19 +62,7 @@ def with_global_index(
 
     Writes the range-sorted rows once.
     """
-    n = partitions or shuffle_partitions(df.sparkSession)
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    ranged = stored(ranged, "ordered-rows")
-    tagged = ranged.withColumns(
-        {
-            "_range": F.shiftright("_mid", _LOCAL_BITS).cast("int"),
-            "_local": F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK)),
-        }
-    )
+    tagged = _stored_ranges(df, order, partitions)
     counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per range: a window over this tiny table is cheap.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -70,10 +72,24 @@ def with_global_index(
     return (
         tagged.join(F.broadcast(offsets), "_range")
         .withColumn(index_col, F.col("_start") + F.col("_local"))
-        .drop("_mid", "_range", "_local", "_start")
+        .drop("_range", "_local", "_start")
     )
 
 
+def with_running_total(df: DataFrame, order: Sequence[Column], value: str, output_col: str) -> DataFrame:
+    """Add ``output_col``: the sum of the column ``value`` over each row and all before it in the global ``order``.
+
+    Each range sums its own rows; what came before it is one broadcast row a range.
+    """
+    tagged = _stored_ranges(df, order)
+    sums = tagged.groupBy("_range").agg(F.sum(value).alias("_sum"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # a row for each range
+    offsets = sums.select("_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("_range").orderBy("_local").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = tagged.withColumn("_inside", F.sum(value).over(inside)).join(F.broadcast(offsets), "_range")
+    return summed.withColumn(output_col, F.col("_before") + F.col("_inside")).drop("_range", "_local", "_before", "_inside")
+
+
 def rolling_mean(
     df: DataFrame,
     value: Column,

@@ -2,13 +2,14 @@
 
     python -m txnlake.plans.cli publish [--limit N]
     python -m txnlake.plans.cli bronze [--continuous [--every "1 minute"]]
+    python -m txnlake.plans.cli live [--continuous]
     python -m txnlake.plans.cli silver
     python -m txnlake.plans.cli gold
     python -m txnlake.plans.cli train
     python -m txnlake.plans.cli score [--version V]
 
 Locations and the topic come from environment variables (see
-``txnlake.plans.settings``); the Spark session comes from ``spark-submit``.
+``txnlake.plans.settings``).  Continuous jobs run until SIGTERM or SIGINT.  The Spark session comes from ``spark-submit``.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from txnlake.plans.settings import Settings
 from txnlake.plans.silver import silver_job
 from txnlake.plans.training import batch_score, train_fraud_model
 from txnlake.sources.tables import load_table
-from txnlake.streaming.bronze import BronzeTarget, run_bronze_ingest, start_bronze_stream
+from txnlake.streaming.bronze import BronzeTarget, keep_ingesting, run_bronze_ingest
+from txnlake.streaming.running import run_until, stop_on_signals
+from txnlake.streaming.scores import LiveTables, score_available, start_alerting, start_scoring
 
 log = logging.getLogger("txnlake")
 
@@ -44,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     bronze = sub.add_parser("bronze", help="land the topic in Bronze until caught up")
     bronze.add_argument("--continuous", action="store_true", help="keep landing records until stopped")
     bronze.add_argument("--every", default=None, help="time between micro-batches of a continuous run")
+    live = sub.add_parser("live", help="score what is on the topic with the registered model")
+    live.add_argument("--continuous", action="store_true", help="keep scoring until stopped")
     sub.add_parser("silver", help="rebuild Silver from the whole Bronze table")
     sub.add_parser("gold", help="write the four Gold tables")
     sub.add_parser("train", help="train, log and register the fraud models")
@@ -62,10 +67,19 @@ def main(argv: list[str] | None = None) -> int:
         settings.require("bronze_path", "bronze_checkpoint")
         target = BronzeTarget(settings.bronze_path, settings.bronze_checkpoint, fmt, settings.bronze_earlier)
         if args.continuous:
-            start_bronze_stream(spark, settings.topic_handle(), target, False, args.every).awaitTermination()
+            with stop_on_signals() as stop:
+                keep_ingesting(spark, settings.topic_handle(), target, stop, args.every)
             return 0
         batches = run_bronze_ingest(spark, settings.topic_handle(), target)
         log.info("bronze caught up after %d micro-batches", batches)
+    elif args.job == "live":
+        settings.require("model_root", "live_root")
+        tables, topic = LiveTables.under(settings.live_root), settings.topic_handle()
+        if args.continuous:
+            with stop_on_signals() as stop:
+                run_until(stop, start_scoring(spark, topic, tables, settings.model_root), start_alerting(spark, tables))
+        else:
+            score_available(spark, topic, tables, settings.model_root)
     elif args.job == "silver":
         settings.require("bronze_path", "silver_path")
         silver_job(spark, settings.bronze_path, settings.silver_path, fmt, settings.bronze_earlier)

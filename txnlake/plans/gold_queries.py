@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.models import evaluation, runs
-from txnlake.operators import aggregates, checks, dashboard, diagnostics, features, monitoring, scores
+from txnlake.operators import aggregates, checks, dashboard, diagnostics, drift, features, monitoring, scores
 from txnlake.plans import gold
 from txnlake.plans.silver_queries import bronze, silver, silver_rows, stored_rows
 from txnlake.schema import DEFAULT_EXPERIMENT, DEFAULT_MODEL_VERSION
@@ -199,3 +199,8 @@ def model_version_comparison_query(spark: SparkSession, tables: str) -> DataFram
 def customer_velocity_query(spark: SparkSession, tables: str) -> DataFrame:
     """Transactions, amount and frauds per customer in sliding one-hour windows."""
     return monitoring.customer_velocity(silver_rows(spark, tables))
+
+
+def score_drift_query(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each model version's daily probabilities lie from those at its training."""
+    return drift.score_drift(score_records(spark, tables), read_table(spark, tables, "training_scores"))

@@ -305,3 +305,35 @@ FROM starts
 WHERE event_ts >= window_start AND event_ts < window_start + INTERVAL 1 HOUR
 GROUP BY customer_id, window_start
 """
+
+def _decile_shares(n: str) -> str:
+    counts = ", ".join(f"count(*) FILTER (WHERE least(greatest(floor(p * 10), 0), 9) = {i}) / {n}" for i in range(10))
+    return f"[{counts}]"
+
+
+# All of a day's scores and its version's training scores side by side, with the shares up to each of them.
+SCORE_DRIFT_SQL = f"""
+WITH s AS (
+  SELECT model_version, CAST(scored_at AT TIME ZONE 'UTC' AS DATE) AS scoring_day, fraud_probability AS p
+  FROM (SELECT DISTINCT * FROM score_records) WHERE fraud_probability IS NOT NULL AND NOT isnan(fraud_probability)
+), t AS (
+  SELECT model_version, fraud_probability AS p FROM training_scores
+  WHERE fraud_probability IS NOT NULL AND NOT isnan(fraud_probability)
+), days AS (
+  SELECT model_version, scoring_day, count(*) AS scored, {_decile_shares("count(*)")} AS scored_shares FROM s GROUP BY ALL
+), versions AS (
+  SELECT model_version, count(*) AS trained, {_decile_shares("count(*)")} AS training_shares FROM t GROUP BY ALL
+), both_sets AS (
+  SELECT *, 1 AS is_scored FROM s
+  UNION ALL SELECT model_version, scoring_day, p, 0 FROM t JOIN days USING (model_version)
+), apart AS (
+  SELECT model_version, scoring_day,
+    abs(sum(is_scored) OVER upto / sum(is_scored) OVER whole - sum(1 - is_scored) OVER upto / sum(1 - is_scored) OVER whole) AS d
+  FROM both_sets JOIN versions USING (model_version)
+  WINDOW upto AS (PARTITION BY model_version, scoring_day ORDER BY p RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+    whole AS (PARTITION BY model_version, scoring_day)
+), drifts AS (SELECT model_version, scoring_day, max(d) AS drift FROM apart GROUP BY ALL)
+SELECT model_version, scoring_day, scored, coalesce(trained, 0) AS trained, scored_shares, training_shares, drift,
+  drift > 1.63 * sqrt((scored + trained) / (scored * trained)) AS shifted
+FROM days LEFT JOIN versions USING (model_version) LEFT JOIN drifts USING (model_version, scoring_day)
+"""

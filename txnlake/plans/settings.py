@@ -29,6 +29,7 @@ class Settings:
     scores_path: str | None
     model_root: str | None
     model_version: str
+    live_root: str | None
     table_format: str
 
     @classmethod
@@ -47,6 +48,7 @@ class Settings:
             scores_path=_env("SCORE_RECORDS_PATH"),
             model_root=_env("MODEL_REGISTRY_PATH"),
             model_version=_env("MODEL_VERSION", DEFAULT_MODEL_VERSION),
+            live_root=_env("LIVE_SCORES_PATH"),
             table_format=_env("TABLE_FORMAT", "parquet"),
         )
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnlake.plans.silver_queries import silver_rows
+from txnlake.plans.training import train_fraud_model
 from txnlake.schema import DEFAULT_TOPIC, TOPIC_SCHEMA
 from txnlake.session import work_path
 from txnlake.sources.tables import table_path
 from txnlake.sources.topic import Topic, read_topic_stream
 from txnlake.streaming.bronze import BronzeTarget, bronze_envelope, bronze_job, drain_to_table
+from txnlake.streaming.scores import LiveTables, score_available
 
 TOPIC_TABLE = "topic_records"
 
@@ -38,3 +41,10 @@ def bronze_job_query(spark: SparkSession, tables: str) -> DataFrame:
     root = work_path(spark, "bronze")
     target = BronzeTarget(f"{root}/table", f"{root}/_checkpoint")
     return bronze_job(spark, topic_of(tables), target)
+
+
+def live_fraud_scores_query(spark: SparkSession, tables: str) -> DataFrame:
+    """Train on the landed events, then score each event on the topic once as it arrives."""
+    root = work_path(spark, "live-scores")
+    train_fraud_model(spark, silver_rows(spark, tables), f"{root}/registry")
+    return score_available(spark, topic_of(tables), LiveTables.under(root), f"{root}/registry")

@@ -55,6 +55,11 @@ def _folder(spark: SparkSession, path: str):
     return handle.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), handle
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, folder = _folder(spark, path)
+    files.mkdirs(folder)
+
+
 def _commits(spark: SparkSession, path: str) -> list[str]:
     """The names of the table's commits, oldest first."""
     files, folder = _folder(spark, f"{path.rstrip('/')}/{COMMITS}")

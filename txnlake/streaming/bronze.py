@@ -11,6 +11,7 @@ come; Silver sorts them out on its next full rebuild.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.sources.tables import DEFAULT_FORMAT, bronze_scan, holds_foreign_rows
 from txnlake.sources.topic import Topic, read_topic_stream
+from txnlake.streaming.running import run_until
 
 
 def bronze_envelope(records: DataFrame) -> DataFrame:
@@ -80,6 +82,13 @@ def start_bronze_stream(
     return writer.start(target.table)
 
 
+def keep_ingesting(
+    spark: SparkSession, topic: Topic, target: BronzeTarget, stop: Event, processing_time: str | None = None
+) -> None:
+    """Land records as they arrive until ``stop`` is set, and not before."""
+    run_until(stop, start_bronze_stream(spark, topic, target, False, processing_time))
+
+
 def run_bronze_ingest(
     spark: SparkSession,
     topic: Topic,
