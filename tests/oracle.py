@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date, datetime, time
 from decimal import Decimal
 
 import duckdb
@@ -36,6 +37,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is date:  # pandas shows dates as midnights
+        return datetime.combine(v, time())
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):

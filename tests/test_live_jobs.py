@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 import signal
 import threading
 import time
@@ -10,11 +11,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import typed_frame, typed_row
 from txnlake.models import registry, training
 from txnlake.operators.cleaning import clean_events
+from txnlake.operators.velocity import customer_velocity_features, stream_velocity_features
 from txnlake.schema import COMPONENTS, TOPIC_SCHEMA
 from txnlake.sources.topic import Topic, read_topic
-from txnlake.streaming.bronze import BronzeTarget, bronze_envelope, keep_ingesting
+from txnlake.streaming.bronze import BronzeTarget, bronze_envelope, drain_to_table, keep_ingesting
 from txnlake.streaming.running import run_until, stop_on_signals
 from txnlake.streaming.scores import LiveTables, live_scores, score_available, start_alerting, start_scoring
 
@@ -121,3 +124,37 @@ def test_signals_ask_to_stop():
         signal.raise_signal(signal.SIGTERM)
         assert stop.wait(1)
     assert signal.getsignal(signal.SIGTERM) is before
+
+
+def test_velocity_features_of_a_stream_equal_those_of_the_table(spark, scratch):
+    draw = random.Random(3)
+    times = [(START + timedelta(minutes=15 * draw.randrange(40), seconds=draw.choice([0, 0, 1, 899]))).isoformat() for _ in range(150)]
+    rows = [typed_row(f"e{i}", i, ts, int(i % 3 == 0), V1=draw.choice([1.0, 1.0, 2.0, float("inf")])) for i, ts in enumerate([*times, "junk", None])]
+    silver = typed_frame(spark, rows).repartition(4)
+    silver.write.parquet(f"{scratch}/silver")
+
+    def so_far():
+        table = [spark.readStream.schema(silver.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/silver") for _ in range(2)]
+        stream = stream_velocity_features(*table, late_by="1 day")
+        return drain_to_table(stream, f"{scratch}/features", f"{scratch}/checkpoint")
+
+    assert so_far().count() < len(rows)  # windows that may still change are held back
+    typed_frame(spark, [typed_row("last", 1, "2026-06-01T00:00:00")]).write.mode("append").parquet(f"{scratch}/silver")
+    found = {r.event_id: r for r in so_far().where("event_id <> 'last'").collect()}
+    assert found == {r.event_id: r for r in customer_velocity_features(silver).collect()} and len(found) == len(rows)
+    plain = {i: [j for j in range(150) if rows[j][1] == rows[i][1] and 0 < _quarter(times[i]) - _seconds(times[j]) <= 3600] for i in range(150)}
+    for i, before in plain.items():
+        if rows[i][1] < 3:
+            assert found[f"e{i}"].velocity_txn_count == len(before) and found[f"e{i}"].velocity_amount == sum(before)
+            assert found[f"e{i}"].velocity_fraud_count == sum(j % 3 == 0 for j in before)
+        else:
+            assert found[f"e{i}"].velocity_txn_count is None
+    assert found["e150"].velocity_amount is None and found["e151"].velocity_amount is None
+
+
+def _seconds(text):
+    return (datetime.fromisoformat(text) - START).total_seconds()
+
+
+def _quarter(text):
+    return _seconds(text) // 900 * 900

@@ -51,6 +51,7 @@ CASES = [
     ("ingest_batches", g.ingest_batches_query, GS.INGEST_BATCHES_SQL),
     ("model_version_comparison", g.model_version_comparison_query, GS.MODEL_VERSION_COMPARISON_SQL),
     ("score_drift", g.score_drift_query, GS.SCORE_DRIFT_SQL),
+    ("customer_velocity_features", g.customer_velocity_features_query, GS.CUSTOMER_VELOCITY_FEATURES_SQL),
     ("customer_velocity", g.customer_velocity_query, GS.CUSTOMER_VELOCITY_SQL),
 ]
 

@@ -4,12 +4,14 @@ and a runs table of parameters and metrics.
 Layout under the registry root::
 
     runs/                      Parquet table, one row per training run
-    runs_models/<run_id>/      the model each run trained
+    runs_models/<model_id>/    the model each run trained; a run that is repeated trains another
     models/<name>/<version>/   registered versions, 1, 2, ...
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 DEFAULT_MODEL_NAME = "card-fraud"
 
 
-def run_model_path(root: str, run_id: str) -> str:
-    return f"{root.rstrip('/')}/runs_models/{run_id}"
+def new_run_model_path(root: str) -> str:
+    return f"{root.rstrip('/')}/runs_models/{uuid.uuid4().hex}"
 
 
 def runs_path(root: str) -> str:
@@ -62,4 +64,4 @@ def record_runs(runs: DataFrame, root: str) -> None:
 
 
 def read_runs(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(runs_path(root)).orderBy(F.col("started_at"))
+    return spark.read.option("mergeSchema", True).parquet(runs_path(root)).orderBy(F.col("started_at"))

@@ -24,8 +24,10 @@ WEIGHT = "weight"
 RANDOM_FOREST_PARAMS = {"numTrees": 40, "maxDepth": 8, "featureSubsetStrategy": "sqrt"}
 GBT_PARAMS = {"maxIter": 20, "maxDepth": 4, "stepSize": 0.1}
 DEFAULT_SEED = 42
-# Partitions of the training rows; another number gives slightly other trees.
+# Partitions of the training rows: at least so many, and more for so many rows each.
+# Another number gives slightly other trees, so it depends on the rows alone.
 TRAINING_PARTITIONS = 16
+ROWS_PER_PARTITION = 500_000
 
 
 def label_of(class_col: str = "Class"):
@@ -114,13 +116,14 @@ def model_params(kind: str, seed: int, params: dict | None = None) -> list[tuple
 
 
 def train_model(train: DataFrame, kind: str, seed: int = DEFAULT_SEED, params: dict | None = None,
-                partitions: int = TRAINING_PARTITIONS) -> PipelineModel:
+                partitions: int | None = None) -> PipelineModel:
     """Fit the weighted pipeline on rows with the Silver columns, label and weight.
 
     Trees depend on the order of rows and on how they are dealt over
     partitions.  Both are fixed first, by event id, so the same rows and seed
     give the same model.
     """
+    partitions = partitions or max(TRAINING_PARTITIONS, -(-train.count() // ROWS_PER_PARTITION))
     dealt = train.repartition(partitions, "event_id").sortWithinPartitions("event_id", *FEATURES, LABEL)
     return model_pipeline(kind, seed, params).fit(reliable_checkpoint(dealt))
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.timestamps import parse_event_timestamp
+from txnlake.models.evaluation import confusion_metrics, roc_auc
 from txnlake.operators.aggregates import with_surrogate_keys
 from txnlake.operators.cleaning import parse_payload
-from txnlake.operators.ordering import with_global_index
 
 # Upper bounds, in seconds, of the arrival-lag bands, with their labels.
 LAG_BANDS = (
@@ -56,63 +56,15 @@ def ingest_batches(bronze: DataFrame) -> DataFrame:
     )
 
 
-def roc_auc_by(df: DataFrame, group: str, actual: Column, score: Column) -> DataFrame:
-    """Tie-aware ROC AUC per group, from one range-partitioned sort of all groups."""
-    rows = df.select(
-        F.col(group), score.cast("double").alias("_score"),
-        F.when(actual == 1, 1).otherwise(0).alias("_pos"),
-    ).withColumn("_row", F.monotonically_increasing_id())
-    order = [F.col(group).asc_nulls_first(), F.col("_score").asc(), F.col("_row").asc()]
-    indexed = with_global_index(rows, order, "_seq")
-    starts = indexed.groupBy(group).agg(F.min("_seq").alias("_g0"))
-    ranked = indexed.join(F.broadcast(starts), indexed[group].eqNullSafe(starts[group])).drop(starts[group])
-    ranked = ranked.withColumn("_rank0", F.col("_seq") - F.col("_g0"))
-    ties = ranked.groupBy(group, "_score").agg(
-        F.min("_rank0").alias("_first"), F.max("_rank0").alias("_last"),
-        F.sum("_pos").alias("_p"), F.count(F.lit(1)).alias("_n"),
-    )
-    sums = ties.groupBy(group).agg(
-        F.sum(F.col("_p") * ((F.col("_first") + F.col("_last")) / 2.0 + 1.0)).alias("_rank_sum"),
-        F.sum("_p").cast("bigint").alias("positives"),
-        F.sum(F.col("_n") - F.col("_p")).cast("bigint").alias("negatives"),
-    )
-    pos, neg = F.col("positives").cast("double"), F.col("negatives").cast("double")
-    auc = F.when(
-        (F.col("positives") > 0) & (F.col("negatives") > 0),
-        (F.col("_rank_sum") - pos * (pos + 1) / 2.0) / (pos * neg),
-    )
-    return sums.select(group, "positives", "negatives", auc.alias("roc_auc"))
-
-
 def model_version_comparison(scored: DataFrame) -> DataFrame:
     """Per model version: confusion counts, precision, recall, F1 and AUC on
     the Silver events it scored (latest score per event)."""
-    actual = F.when(F.col("Class") == 1, 1).otherwise(0)
     labelled = scored.filter(F.col("fraud_label").isNotNull())
-    p = F.col("fraud_label")
-
-    def count(cond: Column) -> Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
-
-    conf = labelled.groupBy("model_version").agg(
-        count((actual == 1) & (p == 1)).alias("tp"),
-        count((actual != 1) & (p == 1)).alias("fp"),
-        count((actual != 1) & (p != 1)).alias("tn"),
-        count((actual == 1) & (p != 1)).alias("fn"),
-    )
-    def ratio(a: Column, b: Column) -> Column:
-        return F.try_divide(a.cast("double"), F.nullif(b, F.lit(0)).cast("double"))
-
-    conf = conf.withColumns({
-        "precision": ratio(F.col("tp"), F.col("tp") + F.col("fp")),
-        "recall": ratio(F.col("tp"), F.col("tp") + F.col("fn")),
-    })
-    conf = conf.withColumn("f1", F.try_divide(
-        2 * F.col("precision") * F.col("recall"), F.nullif(F.col("precision") + F.col("recall"), F.lit(0.0))))
-    aucs = roc_auc_by(
-        scored.filter(F.col("fraud_probability").isNotNull()), "model_version", F.col("Class"), F.col("fraud_probability")
-    ).select("model_version", "roc_auc")
-    return conf.join(aucs, "model_version", "full")
+    actual = F.when(F.col("Class") == 1, 1).otherwise(0)
+    conf = confusion_metrics(labelled, actual, F.col("fraud_label"), "model_version")
+    rated = scored.filter(F.col("fraud_probability").isNotNull())
+    aucs = roc_auc(rated, F.col("Class"), F.col("fraud_probability"), "model_version")
+    return conf.join(aucs.select("model_version", "roc_auc"), "model_version", "full")
 
 
 def customer_velocity(rows: DataFrame, width: str = "1 hour", slide: str = "15 minutes") -> DataFrame:

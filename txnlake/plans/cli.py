@@ -5,6 +5,7 @@
     python -m txnlake.plans.cli live [--continuous]
     python -m txnlake.plans.cli silver
     python -m txnlake.plans.cli gold
+    python -m txnlake.plans.cli refresh
     python -m txnlake.plans.cli train
     python -m txnlake.plans.cli score [--version V]
 
@@ -22,6 +23,7 @@ from pyspark.sql import SparkSession
 
 from txnlake.plans.gold import build_gold
 from txnlake.plans.publish import publish_job
+from txnlake.plans.refresh import Refresh, TaskFailed
 from txnlake.plans.settings import Settings
 from txnlake.plans.silver import silver_job
 from txnlake.plans.training import batch_score, train_fraud_model
@@ -51,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     live.add_argument("--continuous", action="store_true", help="keep scoring until stopped")
     sub.add_parser("silver", help="rebuild Silver from the whole Bronze table")
     sub.add_parser("gold", help="write the four Gold tables")
+    sub.add_parser("refresh", help="check Bronze, then rebuild Silver, predictions and Gold")
     sub.add_parser("train", help="train, log and register the fraud models")
     score = sub.add_parser("score", help="score Silver with a registered model")
     score.add_argument("--version", default=None)
@@ -88,6 +91,13 @@ def main(argv: list[str] | None = None) -> int:
         silver = load_table(spark, settings.silver_path, fmt)
         scores = load_table(spark, settings.scores_path, fmt)
         build_gold(spark, silver, scores, settings.gold_root, settings.model_version, fmt).show()
+    elif args.job == "refresh":
+        settings.require("bronze_path", "silver_path", "model_root", "gold_root")
+        try:
+            Refresh(spark, settings).run().show(truncate=False)
+        except TaskFailed:
+            log.exception("the refresh stopped")
+            return 1
     elif args.job == "train":
         settings.require("silver_path", "model_root")
         silver = load_table(spark, settings.silver_path, fmt)
@@ -95,7 +105,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "score":
         settings.require("silver_path", "model_root")
         silver = load_table(spark, settings.silver_path, fmt)
-        batch_score(spark, silver, settings.model_root, f"{settings.model_root}/predictions", args.version)
+        batch_score(spark, silver, settings.model_root, settings.predictions_path or f"{settings.model_root}/predictions", args.version)
     return 0
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.models import evaluation, runs
-from txnlake.operators import aggregates, checks, dashboard, diagnostics, drift, features, monitoring, scores
+from txnlake.operators import aggregates, checks, dashboard, diagnostics, drift, features, monitoring, scores, velocity
 from txnlake.plans import gold
 from txnlake.plans.silver_queries import bronze, silver, silver_rows, stored_rows
 from txnlake.schema import DEFAULT_EXPERIMENT, DEFAULT_MODEL_VERSION
-from txnlake.session import work_path
+from txnlake.session import stored, work_path
 from txnlake.sources.tables import read_table
 
 
@@ -204,3 +204,8 @@ def customer_velocity_query(spark: SparkSession, tables: str) -> DataFrame:
 def score_drift_query(spark: SparkSession, tables: str) -> DataFrame:
     """How far each model version's daily probabilities lie from those at its training."""
     return drift.score_drift(score_records(spark, tables), read_table(spark, tables, "training_scores"))
+
+
+def customer_velocity_features_query(spark: SparkSession, tables: str) -> DataFrame:
+    """Each Silver row with its customer's transactions, amount and frauds in the hour before."""
+    return velocity.customer_velocity_features(stored(silver(spark, tables), "silver"))

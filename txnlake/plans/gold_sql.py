@@ -337,3 +337,20 @@ SELECT model_version, scoring_day, scored, coalesce(trained, 0) AS trained, scor
   drift > 1.63 * sqrt((scored + trained) / (scored * trained)) AS shifted
 FROM days LEFT JOIN versions USING (model_version) LEFT JOIN drifts USING (model_version, scoring_day)
 """
+
+CUSTOMER_VELOCITY_FEATURES_SQL = KEYED_CTE + f""",
+timed AS (
+  SELECT k.*, w.event_ts, time_bucket(INTERVAL 15 MINUTE, w.event_ts, TIMESTAMP '1970-01-01') AS ended
+  FROM keyed k JOIN with_ts w ON k.event_id IS NOT DISTINCT FROM w.event_id
+), before AS (
+  SELECT t.event_id, count(r.customer_id) AS n, coalesce(sum(r.Amount), 0) AS amount, count(*) FILTER (WHERE r.Class = 1) AS frauds
+  FROM timed t LEFT JOIN timed r
+    ON r.customer_id = t.customer_id AND r.event_ts >= t.ended - INTERVAL 1 HOUR AND r.event_ts < t.ended
+  GROUP BY t.event_id
+)
+SELECT {", ".join(f"t.{c.strip()}" for c in SILVER_COLUMN_LIST.split(","))}, customer_id,
+  CASE WHEN event_ts IS NOT NULL AND customer_id IS NOT NULL THEN n END AS velocity_txn_count,
+  CASE WHEN event_ts IS NOT NULL AND customer_id IS NOT NULL THEN CAST(b.amount AS DECIMAL(28,2)) END AS velocity_amount,
+  CASE WHEN event_ts IS NOT NULL AND customer_id IS NOT NULL THEN frauds END AS velocity_fraud_count
+FROM timed t JOIN before b ON t.event_id IS NOT DISTINCT FROM b.event_id
+"""

@@ -6,13 +6,19 @@ and tables in a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnlake.models import training
-from txnlake.plans.silver_queries import silver_rows
+from txnlake.plans.backtest import weekly_backtest
+from txnlake.plans.refresh import Refresh
+from txnlake.plans.settings import Settings
+from txnlake.plans.silver_queries import BRONZE, silver_rows
 from txnlake.plans.training import TrainingSet, batch_score, train_fraud_model
 from txnlake.session import work_path
+from txnlake.sources.tables import table_path
 
 
 def training_features_query(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,3 +78,18 @@ def batch_score_query(spark: SparkSession, tables: str) -> DataFrame:
     rows = silver_rows(spark, tables)
     train_fraud_model(spark, rows, root)
     return batch_score(spark, rows, root, f"{root}/predictions")
+
+
+def hourly_refresh_query(spark: SparkSession, tables: str) -> DataFrame:
+    """Refresh Silver, predictions and Gold in a fresh folder from the folder's Bronze table."""
+    root = work_path(spark, "refresh")
+    settings = replace(
+        Settings.from_env(), bronze_path=table_path(tables, BRONZE), bronze_earlier=None, silver_path=f"{root}/silver",
+        gold_root=f"{root}/gold", model_root=f"{root}/registry", predictions_path=f"{root}/predictions", table_format="parquet",
+    )
+    return Refresh(spark, settings).run()
+
+
+def weekly_backtest_query(spark: SparkSession, tables: str) -> DataFrame:
+    """For each week, how a forest trained on all earlier ones scores it."""
+    return weekly_backtest(silver_rows(spark, tables))

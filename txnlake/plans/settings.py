@@ -30,6 +30,7 @@ class Settings:
     model_root: str | None
     model_version: str
     live_root: str | None
+    predictions_path: str | None
     table_format: str
 
     @classmethod
@@ -48,6 +49,7 @@ class Settings:
             scores_path=_env("SCORE_RECORDS_PATH"),
             model_root=_env("MODEL_REGISTRY_PATH"),
             model_version=_env("MODEL_VERSION", DEFAULT_MODEL_VERSION),
+            predictions_path=_env("PREDICTIONS_OUTPUT_PATH"),
             live_root=_env("LIVE_SCORES_PATH"),
             table_format=_env("TABLE_FORMAT", "parquet"),
         )

@@ -9,7 +9,7 @@ checked to score exactly as before.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -33,6 +33,7 @@ RUN_SCHEMA = T.StructType(
         T.StructField("experiment", T.StringType()),
         T.StructField("model_type", T.StringType()),
         T.StructField("model_version", T.StringType()),
+        T.StructField("model_path", T.StringType()),
         T.StructField("params", PARAMS_TYPE),
         T.StructField("train_rows", T.LongType()),
         T.StructField("test_rows", T.LongType()),
@@ -72,6 +73,11 @@ def evaluate(scored: DataFrame) -> dict:
     return {**row.asDict(), "roc_auc": auc.select("roc_auc").first()[0]}
 
 
+def run_id(kind: str, seed: int, rows: int) -> str:
+    """32 hex digits that tell a run by its parameters and a fingerprint of its training rows."""
+    return hashlib.md5(repr((kind, training.model_params(kind, seed), rows)).encode()).hexdigest()
+
+
 def train_fraud_model(
     spark: SparkSession,
     silver: DataFrame,
@@ -81,20 +87,23 @@ def train_fraud_model(
 ) -> DataFrame:
     """Train, measure, save and log each model type; register the best."""
     data = TrainingSet.from_silver(silver)
-    train_rows, test_rows = data.train.count(), data.test.count()
+    columns = ["event_id", *training.FEATURES, training.LABEL]
+    train_rows, fingerprint = data.train.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns) % 2**31)).first()
+    test_rows = data.test.count()
     runs = []
     models = {}
     for kind in model_types:
         started = datetime.now(timezone.utc)
-        run_id = uuid.uuid4().hex
         model = training.train_model(data.train, kind, seed)
-        model.save(registry.run_model_path(registry_root, run_id))
+        model_path = registry.new_run_model_path(registry_root)
+        model.save(model_path)
         scored = stored(training.score(model, data.test, keep=("event_id", training.LABEL)), "test-scores")
         metrics = evaluate(scored)
         models[kind] = (model, scored)
         runs.append(
             {
-                "run_id": run_id, "experiment": EXPERIMENT, "model_type": kind, "model_version": None,
+                "run_id": run_id(kind, seed, fingerprint), "experiment": EXPERIMENT, "model_type": kind,
+                "model_version": None, "model_path": model_path,
                 "params": [{"name": k, "value": v} for k, v in training.model_params(kind, seed)],
                 "train_rows": train_rows, "test_rows": test_rows, **metrics,
                 "status": "FINISHED", "started_at": started, "ended_at": datetime.now(timezone.utc),
