@@ -28,6 +28,7 @@ CASES = [
     ("high_amount_flag", s.high_amount_flag_query, SS.HIGH_AMOUNT_FLAG_SQL),
     ("high_amount_transactions", s.high_amount_transactions, SS.HIGH_AMOUNT_TRANSACTIONS_SQL),
     ("silver", s.silver, SS.SILVER_JOB_SQL),
+    ("incremental_silver", s.incremental_silver_query, SS.SILVER_JOB_SQL),
     ("latest_scores", g.latest_scores_query, GS.LATEST_SCORES_SQL),
     ("gold_fraud_scores", g.gold_fraud_scores_query, GS.GOLD_FRAUD_SCORES_SQL),
     ("surrogate_keys", g.surrogate_keys_query, GS.SURROGATE_KEYS_SQL),

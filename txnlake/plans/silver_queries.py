@@ -8,10 +8,13 @@ a data team can inspect the rows any one rule keeps, drops or changes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.operators import cleaning, features
+from txnlake.plans.increment import update_silver
 from txnlake.plans.silver import build_silver, silver_job
 from txnlake.session import stored, work_path
 from txnlake.sources.tables import bronze_scan, load_table, overwrite_table, table_path
@@ -141,3 +144,19 @@ def silver_overwrite_sink_query(spark: SparkSession, tables: str) -> DataFrame:
     overwrite_table(stale, target)
     overwrite_table(silver(spark, tables), target)
     return load_table(spark, target)
+
+
+def incremental_silver_query(
+    spark: SparkSession, tables: str, cuts: Sequence[str] = ("2026-03-15", "2026-03-20", "2026-03-25")
+) -> DataFrame:
+    """Silver built from the Bronze rows landed before the first cut (UTC), then updated from those up to each next one."""
+    target = work_path(spark, "incremental-silver")
+    times = [F.lit(f"{cut} 00:00:00+00:00").cast("timestamp") for cut in cuts]
+    for since, until in zip([None, *times], [*times, None]):
+        landed = bronze(spark, tables)
+        if since is not None:
+            landed = landed.where(F.col("_ingested_at") >= since)
+        if until is not None:
+            landed = landed.where(F.col("_ingested_at") < until)
+        update_silver(spark, landed, target)
+    return load_table(spark, target)

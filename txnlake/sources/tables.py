@@ -79,6 +79,15 @@ def load_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> Dat
     return spark.read.format(fmt).load(_version(path, commits[-1]) if commits else path)
 
 
+def table_exists(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> bool:
+    """Whether a complete table is at ``path``."""
+    if fmt != "delta" and _commits(spark, path):
+        return True
+    files, folder = _folder(spark, path)
+    log = "_delta_log" if fmt == "delta" else "_SUCCESS"
+    return files.exists(folder) and any(entry.getPath().getName() == log for entry in files.listStatus(folder))
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Replace both the data and the schema of the table at ``path``, all at once.
 
