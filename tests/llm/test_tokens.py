@@ -5,22 +5,30 @@ import os
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from txnlake.llm.byte_bpe import PIECES, bpe_decode, bpe_encode
+from txnlake.llm.byte_bpe import bpe_decode, bpe_encode, rank_encoder
 from txnlake.llm.elias_fano import EliasFano, encode
-from txnlake.llm.packing import Capacities, best_fit, cut, pack_documents
+from txnlake.llm.packing import Capacities, best_fit, cut, pack_documents, pack_pieces
 from txnlake.llm.token_counts import token_count
 from txnlake.llm.token_store import Shard, read_token_store, write_token_store
+from txnlake.llm.word_tokens import PIECES, library_encoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 JSON, RANKS = os.path.join(FOLDER, "word_bpe_49k.json"), os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
 PARTS = [" ", "  ", "\n", "\t", "\u3000", "a", "B", "Éa", "1", "'s", "<|endoftext|>", ".", "漢", "\u0308", "word", "x" * 300]
 
 
+def rank_library():
+    with open(RANKS, "rb") as lines:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    return tiktoken.Encoding("own", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+
+
 @pytest.fixture(scope="module")
 def texts():
     """Made-up texts with odd white space, marks and special strings; also null, empty and long ones."""
@@ -44,8 +52,7 @@ def test_counts_equal_the_library(docs, texts):
 
 
 def test_bpe_equals_the_library_and_decodes(docs, texts):
-    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(RANKS, "rb"))}
-    library = tiktoken.Encoding("own", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    library = rank_library()
     encoded = docs.select("doc_id", bpe_encode(F.col("text"), RANKS).alias("tokens"))
     for row in encoded.withColumn("back", bpe_decode(F.col("tokens"), RANKS)).where("doc_id is not null").collect():
         text = texts[row.doc_id] or ""
@@ -67,6 +74,34 @@ def test_packed_pieces_hold_every_token_once(docs, texts):
     assert max(sequences.values()) <= 64
 
 
+def test_pieces_in_order_of_length_fill_their_sequences(spark):
+    lengths = sorted([1 + i * 7919 % 1000 for i in range(20_000)])
+    pieces = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "doc_id long, length long").repartitionByRange(8, "length")
+    rows = pack_pieces(pieces, Capacities(tokens=1000)).collect()
+    assert sorted(r.length for r in rows) == lengths
+    assert len({r.sequence_id for r in rows}) <= 1.01 * sum(lengths) / 1000
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_faster_paths_give_the_ids_of_the_library(data_dir, name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    library, encoder = Tokenizer.from_file(path), library_encoder(path)
+    texts = pq.read_table(f"{data_dir}/sf0.01/documents.parquet", columns=["text"])["text"].to_pylist()
+    texts += ["", "a", " a", "  a b", "it's John's don't", "x<|endoftext|>y <|endoftext|>", "STRASSE Straße ÀÉ ÿ µm ªb", "\n\na b\n c\t d"]
+    texts += ["a'sabc foo.\n\nBar,baz", "日本語 テキスト", "İstanbul ΣΑΣ ß ẞ ﬁ Ǆ", "a_b c-d 1a a1", "e\u0301te\u0301 cafe\u0301", " " * 3000 + "b", "x" * 300 + " " + "y" * 200]
+    for _ in range(2):  # the second time words are remembered
+        for text, ids in zip(texts, encoder.encode(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
+
+
+def test_long_words_merge_like_short_ones():
+    draw = random.Random(1)
+    library = rank_library()
+    texts = ["".join(draw.choice("etaoinshr") for _ in range(5000)), "a" * 5000, "é" * 2000, "." * 2049]
+    for text, ids in zip(texts, rank_encoder(RANKS, PIECES).encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_respects_every_capacity(rule):
     lengths = np.random.default_rng(1).integers(1, 100, 500)

@@ -5,21 +5,22 @@ from __future__ import annotations
 import base64
 import functools
 from collections.abc import Iterable
+from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txnlake.llm.word_tokens import WordEncoder, groups
-
-#: How a text is cut into pieces that merge separately.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from txnlake.llm.word_tokens import PIECES, WordEncoder, groups
 
 NO_MERGE = np.int32(2**31 - 1)
 EMPTY = np.int64(-1)
 #: Cells of one matrix.
 MATRIX_CELLS = 2_000_000
+#: Longer pieces merge one by one.
+LONG_PIECE = 2_048
 
 
 class PairTable:
@@ -81,12 +82,14 @@ class RankedBytes:
             }
         )
 
-    def encode(self, pieces: Iterable[bytes]) -> dict[bytes, np.ndarray]:
-        """The ids of every distinct piece."""
+    def encode(self, pieces: Iterable[bytes]) -> dict[bytes, bytes]:
+        """The little-endian 32-bit ids of every distinct piece."""
         out, by_width = {}, {}
         for piece in set(pieces):
             if piece in self.ranks:
-                out[piece] = np.array([self.ranks[piece]], np.int32)
+                out[piece] = self.ranks[piece].to_bytes(4, "little")
+            elif len(piece) > LONG_PIECE:
+                out[piece] = self._merge_long(piece)
             else:
                 by_width.setdefault(1 << (len(piece) - 1).bit_length(), []).append(piece)
         for width, same in by_width.items():
@@ -95,21 +98,49 @@ class RankedBytes:
                 out.update(zip(same[at : at + rows], self._merge(same[at : at + rows], width)))
         return out
 
-    def _merge(self, pieces: list[bytes], width: int) -> list[np.ndarray]:
+    def _merge_long(self, piece: bytes) -> bytes:
+        """The same merges for one long piece, whose pairs wait in a queue: a matrix would be copied once a merge."""
+        ids = self.of_byte[np.frombuffer(piece, np.uint8)]
+        ranks = self.pairs.merged(ids[:-1], ids[1:])
+        queue = [(int(ranks[at]), at) for at in np.flatnonzero(ranks != NO_MERGE).tolist()]
+        heapify(queue)
+        ids, after, before = ids.tolist(), list(range(1, len(piece) + 1)), list(range(-1, len(piece) - 1))
+        rank_of, token = self.ranks.get, self.tokens
+
+        def offer(at: int) -> None:
+            if at >= 0 and after[at] < len(ids) and (rank := rank_of(token[ids[at]] + token[ids[after[at]]])) is not None:
+                heappush(queue, (rank, at))
+
+        while queue:
+            rank, at = heappop(queue)
+            right = after[at]
+            if ids[at] is None or right == len(ids) or token[ids[at]] + token[ids[right]] != token[rank]:
+                continue  # one of the pair has merged with another since
+            ids[at], ids[right], after[at] = rank, None, after[right]
+            if after[at] < len(ids):
+                before[after[at]] = at
+            offer(at)
+            offer(before[at])
+        return np.array([i for i in ids if i is not None], "<i4").tobytes()
+
+    def _merge(self, pieces: list[bytes], width: int) -> list[bytes]:
         """Every row merges its leftmost pair of least rank each round, and so loses one cell."""
         ids = np.full((len(pieces), width), self.padding, np.int32)
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         ids[np.arange(width) < lengths[:, None]] = self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]
         ranks = self.pairs.merged(ids[:, :-1], ids[:, 1:])
-        out: list[np.ndarray] = [None] * len(pieces)
+        out = [b""] * len(pieces)
         rows = np.arange(len(pieces))
         while len(rows):
             at = ranks.argmin(1) if ranks.shape[1] else np.zeros(len(rows), np.int64)
             best = ranks[np.arange(len(rows)), at] if ranks.shape[1] else np.full(len(rows), NO_MERGE)
             done = best == NO_MERGE
             if done.any():
-                for row, cells in zip(rows[done], ids[done]):
-                    out[row] = cells[cells != self.padding]
+                kept = ids[done] != self.padding
+                ends = np.cumsum(4 * kept.sum(1)).tolist()
+                merged = ids[done][kept].astype("<i4").tobytes()
+                for row, start, end in zip(rows[done].tolist(), [0, *ends], ends):
+                    out[row] = merged[start:end]
                 rows, ids, ranks, at, best = rows[~done], ids[~done], ranks[~done], at[~done], best[~done]
                 if not len(rows):
                     break
@@ -144,11 +175,16 @@ def rank_encoder(ranks_path: str, pattern: str) -> WordEncoder:
     import regex
 
     words, find = vocabulary(ranks_path), regex.compile(pattern).findall
+    letters_stay = pattern == PIECES  # a blank and letters are one piece
 
     def encode_new(stretches: list[str]) -> list[bytes]:
-        pieces = [[piece.encode("utf-8", "replace") for piece in find(stretch)] for stretch in stretches]
-        ids = {piece: found.tobytes() for piece, found in words.encode(p for some in pieces for p in some).items()}
-        return [b"".join(map(ids.__getitem__, some)) for some in pieces]
+        pieces = [
+            [stretch.encode()] if letters_stay and stretch[1:].isalpha() and stretch[0] == " "
+            else [piece.encode("utf-8", "replace") for piece in find(stretch)]
+            for stretch in stretches
+        ]
+        ids = words.encode(chain.from_iterable(pieces))
+        return [ids[some[0]] if len(some) == 1 else b"".join(map(ids.__getitem__, some)) for some in pieces]
 
     return WordEncoder(encode_new)
 

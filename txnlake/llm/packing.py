@@ -15,10 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from txnlake.llm.word_tokens import groups, library_encoder
 
-#: Pieces that are packed together.  Only a block's last sequences stay part empty.
+#: Pieces that are packed together.  With a mix of lengths, only a block's last sequences stay part empty.
 BLOCK_PIECES = 8_192
 
 
@@ -82,53 +84,79 @@ def cut(n_tokens: int, size: int) -> list[tuple[int, int]]:
     return [(0, first), *((start, size) for start in range(first, n_tokens, size))]
 
 
-SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
-ARROW = pa.schema(
-    [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64())]
-    + [("ids", pa.binary()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
-)
+PIECE = "doc_id long, piece int, start long, length long, ids binary"
+PIECE_ARROW = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacities: Capacities = Capacities()) -> DataFrame:
-    """Tokenize ``docs`` (doc_id, text) and place every piece in a training sequence.
+def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, size: int) -> DataFrame:
+    """The tokens of ``docs`` (doc_id, text) in pieces of at most ``size``.
 
     Each document ends with ``end_id``; a null text is an empty one.  Longer
     documents are cut into pieces of the full size, of which only the first
-    may be shorter.  Returns a row for each piece: its number and start in the
-    document, length, little-endian 32-bit ids, sequence and offset there.
-
-    Every task packs its own documents in blocks of bounded size and nothing
-    is shuffled; a sequence's pieces come out next to each other.  Ids of
-    documents may repeat or be null, since only rows are counted.
+    may be shorter.  Returns doc_id, the piece's number, its start in the
+    document, its length and its little-endian 32-bit ids.
     """
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()
-        sequence = TaskContext.get().partitionId() << 36
-        block: list[tuple] = []
         for batch in batches:
             doc_ids = iter(batch.column(0).to_pylist())
             for group in groups(batch.column(1)):
+                rows = []
                 for ids in encoder.encode(group):
                     doc_id, ids = next(doc_ids), ids + end
-                    for number, (start, length) in enumerate(cut(len(ids) // 4, capacities.tokens)):
-                        block.append((doc_id, number, start, length, ids[4 * start : 4 * (start + length)]))
-                if len(block) >= BLOCK_PIECES:
+                    for number, (start, length) in enumerate(cut(len(ids) // 4, size)):
+                        rows.append((doc_id, number, start, length, ids[4 * start : 4 * (start + length)]))
+                arrays = [pa.array(values, field.type) for values, field in zip(zip(*rows), PIECE_ARROW)]
+                yield pa.RecordBatch.from_arrays(arrays, schema=PIECE_ARROW)
+        encoder.forget()  # the process stays for later tasks of any kind
+        pa.default_memory_pool().release_unused()
+
+    return docs.select(docs.doc_id.cast("long"), "text").mapInArrow(tokenize, PIECE)
+
+
+def pack_pieces(pieces: DataFrame, capacities: Capacities = Capacities()) -> DataFrame:
+    """``pieces`` (length and any other columns) with their sequence_id and offset there.
+
+    A hash deals the pieces over tasks and orders them there, so that each of
+    the blocks of bounded size has the whole mix of lengths, whatever the order was.  A
+    sequence's pieces come out next to each other.
+    """
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequence = TaskContext.get().partitionId() << 36
+        block: list[pa.RecordBatch] = []
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK_PIECES):
+                block.append(batch.slice(at, BLOCK_PIECES))
+                if sum(map(len, block)) >= BLOCK_PIECES:
                     packed, sequence = _packed(block, sequence, capacities)
-                    yield packed
+                    yield from packed
                     block = []
         if block:
-            yield _packed(block, sequence, capacities)[0]
-        pa.default_memory_pool().release_unused()  # the process stays for later tasks of any kind
+            yield from _packed(block, sequence, capacities)[0]
+
+    place = F.xxhash64(*(name for name in pieces.columns if name != "ids"))
+    dealt = pieces.repartition(place).sortWithinPartitions(place)
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    return dealt.mapInArrow(pack, schema)
 
-    return docs.select(docs.doc_id.cast("long"), "text").mapInArrow(pack, SCHEMA)
+
+def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacities: Capacities = Capacities()) -> DataFrame:
+    """Tokenize ``docs`` (doc_id, text) and place every piece in a training sequence.
+
+    Returns the columns of :func:`cut_documents` and :func:`pack_pieces`.  Ids
+    of documents may repeat or be null, since only rows are counted.
+    """
+    return pack_pieces(cut_documents(docs, tokenizer_path, end_id, capacities.tokens), capacities)
 
 
-def _packed(block: list[tuple], sequence: int, capacities: Capacities) -> tuple[pa.RecordBatch, int]:
+def _packed(block: list[pa.RecordBatch], sequence: int, capacities: Capacities) -> tuple[list[pa.RecordBatch], int]:
     """The block's rows in the order of their sequences, and the next free sequence number."""
-    bins, offsets = best_fit(np.array([row[3] for row in block]), capacities)
+    rows = pa.Table.from_batches(block)
+    bins, offsets = best_fit(rows["length"].to_numpy(), capacities)
     order = np.lexsort([offsets, bins])
-    columns = [[block[i][k] for i in order] for k in range(5)] + [bins[order] + sequence, offsets[order]]
-    arrays = [pa.array(values, field.type) for values, field in zip(columns, ARROW)]
-    return pa.RecordBatch.from_arrays(arrays, schema=ARROW), sequence + int(bins.max()) + 1
+    rows = rows.take(pa.array(order)).append_column("sequence_id", pa.array(bins[order] + sequence))
+    rows = rows.append_column("offset", pa.array(offsets[order])).combine_chunks()
+    return rows.to_batches(), sequence + int(bins.max()) + 1

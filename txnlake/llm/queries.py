@@ -17,7 +17,7 @@ from txnlake.llm.filter_audit import filter_audit
 from txnlake.llm.host_rules import judged, measured
 from txnlake.llm.lattice import score_documents
 from txnlake.llm.near_dedup import near_duplicates
-from txnlake.llm.packing import pack_documents
+from txnlake.llm.packing import Capacities, cut_documents, pack_pieces
 from txnlake.llm.projection_forest import nearest_neighbours
 from txnlake.llm.substring_dedup import remove_repeated_passages
 from txnlake.llm.token_counts import token_count
@@ -34,6 +34,7 @@ URL_RULES = [
     ("block", "net/fr/"),
 ]
 END_ID = 2
+SEQUENCE_TOKENS = 1024
 MAX_TOKENS = 2048
 
 
@@ -57,8 +58,8 @@ def passage_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence of 1024 tokens."""
-    packed = pack_documents(documents(spark, tables), tokenizer_file("byte_bpe_50k.json"), END_ID)
-    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = cut_documents(documents(spark, tables), tokenizer_file("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), Capacities(SEQUENCE_TOKENS))
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:

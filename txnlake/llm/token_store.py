@@ -29,16 +29,17 @@ SHARD = "shard int, name string, width int, documents long, without_id long, tok
 DOCUMENT = "doc_id long, start long, n_tokens long, ids binary"
 
 
-def write_token_store(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, width: int = 2) -> None:
+def write_token_store(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
     """Encode ``docs`` (doc_id, text) and write them to ``folder`` in ascending order of doc_id.
 
-    ``width`` is the number of bytes of an id.  Each document ends with
-    ``end_id``; a null text is an empty one.  Documents without an id come
-    first, and those that share one are ordered by a hash of their texts.
+    An id takes two bytes, or four if the vocabulary needs them.  Each document
+    ends with ``end_id``; a null text is an empty one.  Documents without an id
+    come first, and those that share one are ordered by a hash of their texts.
     """
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, name = library_encoder(tokenizer_path), f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
+        width = 2 if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else 4
         files, root = _files(folder)
         lengths, doc_ids = [], []
         end = np.array([end_id], f"<u{width}").tobytes()
@@ -120,5 +121,5 @@ def _documents(shard: Shard, before: int, without_id: int) -> Iterator[pa.Record
 
 
 def _files(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a Hadoop path, which may lack the slashes that Arrow asks for."""
-    return fs.FileSystem.from_uri(re.sub("^file:/(?!/)", "file:///", folder))
+    """Arrow's file system for a Hadoop path, which may lack the slashes of a local one and names S3 by its client."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/(?!/)", "file:///", folder)))
