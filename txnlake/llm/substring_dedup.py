@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from txnlake.llm.shingles import BASE, mixed, run_hashes
 from txnlake.session import stored
@@ -30,7 +31,7 @@ GRAM = 8
 #: So few words between a passage's end and a sentence's are alike by chance, and stay.
 JOINT = 2
 LONG = 12
-#: Anchors that occur again are looked up by this many bits of theirs; sharing them costs time only.
+#: Anchors and runs that occur again are looked up by this many bits of theirs; sharing them costs time only.
 FILTER_BITS = 27
 
 BREAK = regex.compile(r"[.!?]+\s+|[。！？｡]+\s*|\n\s*|\s(?=\p{Lu})")
@@ -96,10 +97,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select(F.struct("*").alias("row"), F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key")).alias("doc"))
     texts = docs.select("doc_id", F.xxhash64("text"), "text")
-    found = stored(texts.mapInArrow(_runs(_repeated_anchors(texts)), RUNS), "repeated-runs")
+    found = stored(texts.mapInArrow(_runs(_repeated_anchors(texts)), RUNS), "possible-runs")
+    # Most of these runs occur once after all, and so needn't be sent with their places.
+    found = stored(found.where(_marked(_repeated_runs(found))("run")), "repeated-runs")
 
     place = F.struct("id", "text_key", "start")
     first = found.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = stored(first, "first-runs")  # so that the rows of a frequent run can be split
     spans = (
         found.join(first, "run")
         .where(place != F.col("first"))
@@ -131,6 +135,28 @@ def _repeated_anchors(texts: DataFrame) -> Broadcast:
     return texts.sparkSession.sparkContext.broadcast(filters.view(np.uint64))
 
 
+def _repeated_runs(found: DataFrame) -> Broadcast:
+    """Bits of the runs that occur again."""
+    again = found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
+    slot = F.shiftrightunsigned("run", 64 - FILTER_BITS)
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(run, {64 - FILTER_BITS}) & 63))")
+    at, marks = (column.to_numpy() for column in again.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit)).toArrow().columns)
+    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    bits[at] = marks
+    return found.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
+
+
+def _marked(shared: Broadcast) -> Callable[[str], Column]:
+    """Whether a run's bit is set."""
+
+    @F.arrow_udf(BooleanType())
+    def marked(runs: pa.Array) -> pa.Array:
+        slots = runs.to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+        return pa.array((shared.value[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool))
+
+    return marked
+
+
 def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         anchors, windows = [], []
