@@ -39,10 +39,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of earlier ones; those that held nothing else go."""
-    cleaned = remove_repeated_passages(docs).where("n_removed = 0 or text rlike '[^ \\\\t-\\\\r]'")
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    own = {name: f"column_{i}" for i, name in enumerate(docs.columns) if name not in ("doc_id", "text")}  # n_removed may be one
+    cleaned = remove_repeated_passages(docs.withColumnsRenamed(own)).where("n_removed = 0 or text rlike '[^ \\\\t-\\\\r]'")
+    if "n_chars" in own:
+        chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col(own["n_chars"]))
+        cleaned = cleaned.withColumn(own["n_chars"], chars.cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(*(F.col(own.get(name, name)).alias(name) for name in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
