@@ -29,6 +29,18 @@ def test_measures_and_verdicts(spark):
     assert judged(measured(docs.limit(0))).count() == 0
 
 
+def test_one_bad_document_does_not_condemn_its_source(spark):
+    good = " ".join(f"word{i}" for i in range(30))
+    symbols = good.replace(" ", "### ")
+    rows = [(i, good, f"s{i}") for i in range(60)] + [(60, symbols, "single")]
+    rows += [(i, symbols, "spam") for i in range(61, 100)] + [(100, good, "spam")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id for r in judged(measured(docs.where("doc_id < 61"))).where("kept").collect()}
+    assert kept == set(range(61))  # sources of one document say nothing about how sources differ
+    kept = {r.doc_id for r in judged(measured(docs)).where("kept").collect()}
+    assert set(range(60)) <= kept and not kept & set(range(61, 101))
+
+
 def test_urls(spark):
     urls = ["http://A.Example.com/en/1", "http://www.example.com/en/1", "https://x.net/es/?q", "com", None, "", "x://net", "http://xnet/es/a"]
     urls += [f"http://good{i}.com/news/{i}" for i in range(60)] + [f"http://spam{i}.net/fr/{i}" for i in range(60)]

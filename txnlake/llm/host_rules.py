@@ -103,13 +103,19 @@ def judged(measures: DataFrame, host: str = "source", max_rate: float = MAX_RATE
     """
     failures = [F.count_if(F.expr(rule)).alias(name) for name, rule in RULES.items()]
     hosts = stored(measures.groupBy(F.col(host).alias("_host")).agg(F.count("*").alias("n"), *failures), "source-failures")
-    moments = [f(F.col(name) / F.col("n")).alias(f"{name}_{f.__name__}") for name in RULES for f in (F.avg, F.var_pop)]
-    spread = hosts.agg(*moments).first()
+    n = F.col("n").cast("double")
+    squares = [F.sum(F.col(name) * F.col(name) / n).alias(f"{name}_squares") for name in RULES]
+    sums = hosts.agg(F.count("*").alias("hosts"), F.sum(n).alias("docs"), F.sum(n * n).alias("n_squares"), *(F.sum(name).alias(name) for name in RULES), *squares).first()
 
     def rate(name: str) -> Column:
-        mean, variance = spread[f"{name}_avg"] or 0.0, spread[f"{name}_var_pop"] or 0.0
-        strength = max(0.0, mean * (1 - mean) / variance - 1) if variance else 0.0
-        return (F.col(name) + mean * strength) / (F.col("n") + strength)
+        """The failure rate, drawn to the mean as far as sources differ by no more than chance makes them."""
+        docs, others = sums["docs"] or 1.0, sums["hosts"] - 1
+        mean = (sums[name] or 0) / docs
+        chance, room = mean * (1 - mean), docs - (sums["n_squares"] or 0.0) / docs - others
+        spread = (sums[f"{name}_squares"] or 0.0) - docs * mean**2  # of the rates, weighted by documents
+        alike = min(max((spread / chance - others) / room, 0.0), 0.999999) if chance > 0 and room > 1e-9 else 0.0
+        weight = alike / (1 - alike)  # of a document, against the prior's 1
+        return (F.col(name) * weight + mean) / (F.col("n") * weight + 1)
 
     bad = stored(hosts.where(F.greatest(*map(rate, RULES)) > max_rate).select("_host", F.lit(True).alias("_bad")), "bad-sources")
     joined = measures.join(bad, F.col(host).eqNullSafe(F.col("_host")), "left")
