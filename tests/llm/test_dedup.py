@@ -54,63 +54,87 @@ def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_repeated_passages_go_but_for_the_first(spark):
-    draw = random.Random(2)
+def prose(draw, n, least=9, most=9):
+    return " ".join(" ".join(f"w{draw.randrange(10**6)}" for _ in range(draw.randint(least, most))).capitalize() + "." for _ in range(n))
 
-    def prose(n):
-        return " ".join(" ".join(f"w{draw.randrange(10**6)}" for _ in range(9)).capitalize() + "." for _ in range(n))
 
-    passage = prose(7)
-    own = [prose(3) for _ in range(6)]
-    rows = [(i, f"{text} and{i} so {passage} then {text[::-1]}", "run") for i, text in enumerate(own)]
-    rows += [(10, passage, ""), (11, None, ""), (12, "", ""), (13, prose(4), ""), (None, prose(4), "")]
+def test_repeated_passages_go_but_for_the_first(spark):
+    draw = random.Random(2)
+    passage = prose(draw, 7)
+    own = [prose(draw, 3) for _ in range(6)]
+    rows = [(i, f"{text} And{i} so.\n{passage} Then {text[::-1]}", "run") for i, text in enumerate(own)]
+    rows += [(10, passage, ""), (11, None, ""), (12, "", ""), (13, prose(draw, 4), ""), (None, prose(draw, 4), "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
     found = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
     assert found[0].text == rows[0][1] and found[0].n_removed == 0
     for i in range(1, 6):
-        assert found[i].text == f"{own[i]} and{i} so then {own[i][::-1]}" and found[i].spans == "run"
+        assert found[i].text == f"{own[i]} And{i} so.\nThen {own[i][::-1]}" and found[i].spans == "run" and found[i].n_removed == 63
     assert found[10].text == "" and found[11].text is None and found[12].text == ""
     assert found[13].text == rows[-2][1] and found[None].text == rows[-1][1]
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
-def test_passages_go_wherever_they_start_and_end(spark):
+def test_removed_sentences_equal_those_of_a_plain_search(spark):
     draw = random.Random(3)
-    passages = [[f"p{draw.randrange(10**6)}" for _ in range(n)] for n in (19, 20, 21, 33, 60, 400)]
+    passages = [prose(draw, n, 1, 40).split() for n in (1, 2, 3, 5, 9, 30)]
     texts = []
-    for _ in range(60):  # without any sentence's end
-        words = [f"w{draw.randrange(10**6)}" for _ in range(draw.randrange(90))]
+    for _ in range(60):
+        words = prose(draw, draw.randrange(9), 1, 40).split()
         for passage in draw.sample(passages, 3):
-            start = draw.randrange(len(passage) // 2) if draw.random() < 0.5 else 0
+            start = draw.randrange(len(passage)) if draw.random() < 0.5 else 0
             at = draw.randint(0, len(words))
             words[at:at] = passage[start:]
         texts.append(words)
+    texts += [texts[7], texts[8] + texts[8], ["same"] * 300]
     seen, expected = set(), []
     for words in texts:
-        gone = set()
-        for at in range(len(words) - 19):
-            window = tuple(words[at : at + 20])
-            if window in seen:
-                gone.update(range(at, at + 20))
-            seen.add(window)
+        borders, gone = sentences(" ".join(words))[1].tolist(), set()
+        assert (borders[0], borders[-1]) == (0, len(words))
+        found = [(a, next(b for b in borders if b >= a + 20)) for a in borders if a + 20 <= len(words)]
+        for a, b in dict.fromkeys(found + [(a, len(words)) for a, _ in found[-1:]]):
+            if tuple(words[a:b]) in seen:
+                gone.update(range(a, b))
+            seen.add(tuple(words[a:b]))
         expected.append([word for at, word in enumerate(words) if at not in gone])
+    assert expected[60] == [] and expected[61][len(texts[8]) :] == []
     docs = spark.createDataFrame([(i or None, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string").repartition(5)
     found = {r.doc_id or 0: r for r in remove_repeated_passages(docs).collect()}
-    assert [found[i].text.split() for i in range(60)] == expected
-    assert [found[i].n_removed for i in range(60)] == [len(a) - len(b) for a, b in zip(texts, expected)]
+    assert [found[i].text.split() for i in range(len(texts))] == expected
+    assert [found[i].n_removed for i in range(len(texts))] == [len(a) - len(b) for a, b in zip(texts, expected)]
+
+
+def test_passages_are_found_wherever_they_start_and_end(spark):
+    """Passages of 51 words without any sentence's end, inside texts that have none either."""
+    draw = random.Random(6)
+    rows = []
+    for i in range(200):
+        passage = [f"p{draw.randrange(10**6)}" for _ in range(51)]
+        for copy in range(2):
+            own = [f"w{draw.randrange(10**6)}" for _ in range(draw.randrange(90))]
+            at = draw.randint(0, len(own))
+            rows.append((2 * i + copy, " ".join(own[:at] + passage + own[at:])))
+    found = {r.doc_id: r.n_removed for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any(found[i] for i in range(0, 400, 2))
+    removed = [found[i] for i in range(1, 400, 2)]
+    assert max(removed) <= 51 and sum(n > 0 for n in removed) >= 198 and sum(removed) > 0.65 * 51 * 200
 
 
 def test_passages_without_blanks_go(spark):
     draw = random.Random(4)
     own, passage = ["".join(chr(draw.randrange(0x4E00, 0x9FA0)) for _ in range(60)) for _ in range(2)], "".join(chr(draw.randrange(0x4E00, 0x9FA0)) for _ in range(50))
     docs = spark.createDataFrame([(i, f"{text}。{passage}。{text[::-1]}") for i, text in enumerate(own)], "doc_id long, text string")
-    found = {r.doc_id: r.text for r in remove_repeated_passages(docs).collect()}
-    assert found == {0: f"{own[0]}。{passage}。{own[0][::-1]}", 1: f"{own[1]}。{own[1][::-1]}"}
+    found = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
+    assert found[0].n_removed == 0 and 30 <= found[1].n_removed <= 51
+    assert found[1].text.startswith(f"{own[1]}。") and found[1].text.endswith(own[1][::-1])
+
 
+def test_sentences_end_at_stops_and_lines():
+    def begins(text):
+        return sentences(text)[1].tolist()
 
-@pytest.mark.parametrize("text", ["", "a", "A. B! c?\n\n d, e", "no end, " * 30, "\n \n", "Ünder Über"])
-def test_sentences_join_up(text):
-    assert "".join(sentences(text)) == text
+    assert [begins(text) for text in (None, "", " \n ", "a", "A 1.5 b. C! d\n\n e")] == [[0], [0], [0], [0, 1], [0, 3, 4, 5, 6]]
+    long = begins(" ".join(f"w{i}" for i in range(500)))
+    assert max(b - a for a, b in zip(long, long[1:])) <= 16
 
 
 @pytest.mark.parametrize("block, number", [(16, "double"), (2048, "float")])

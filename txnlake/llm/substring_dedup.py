@@ -1,24 +1,23 @@
-"""Removing passages that repeat across documents, found by hashes of their words.
-
-A passage is any run of at least WORDS words, wherever it starts and ends.
-White space doesn't count, and in scripts that don't put any between words,
-each character counts as one.  Where a run occurs again, its words go; its
-first occurrence stays.
-
-Every window of WORDS words has an anchor: of its runs of GRAM words, the one
-with the smallest hash.  Equal windows have equal anchors, and neighbouring
-windows mostly share theirs, so looking for anchors that occur again leaves few
-windows to compare.
+"""Removing passages that repeat across documents, found as runs of sentences.
+
+A sentence ends at a full stop, question or exclamation mark before a blank, or
+at a line's end.  Sentences of LONGEST words or more are cut further, at places
+that their words alone decide: in every LONGEST words in a row, before the one
+whose hash together with its predecessor's is smallest.  So a passage gives the
+same sentences wherever it stands, but for some words at its ends.
+
+From each sentence on, the fewest sentences that hold WORDS words make a run.
+Where a run occurs again, its sentences go; its first occurrence stays.  White
+space doesn't count, and in scripts that don't put any between words, each
+character counts as one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +25,7 @@ from txnlake.llm.shingles import BASE, mixed, run_hashes
 from txnlake.session import stored
 
 WORDS = 20
-GRAM = 8
-#: So few words between a passage's end and a sentence's are alike by chance, and stay.
-JOINT = 2
-LONG = 12
-#: Anchors that occur again are looked up by this many bits of theirs; sharing them costs time only.
-FILTER_BITS = 27
-
-BREAK = regex.compile(r"[.!?]+\s+|[。！？｡]+\s*|\n\s*|\s(?=\p{Lu})")
-CLAUSE = regex.compile(r"(?<=,\s)")
+LONGEST = 16
 
 BLANK, JOINED, ALONE = range(3)
 #: Thai to Tibetan, Burmese, Khmer, Chinese and Japanese with their punctuation and wide forms.
@@ -44,18 +35,8 @@ for low, high in UNSPACED:
     KINDS[low : high + 1] = ALONE
 KINDS[[code for code in range(0x3001) if chr(code).isspace()]] = BLANK
 VALUES = np.where(KINDS == BLANK, np.uint64(0), mixed(np.arange(1, 0x110001, dtype=np.uint64) * np.uint64(BASE)))
-
-
-def sentences(text: str) -> list[str]:
-    """``text`` in pieces that join up to it again; commas also end those of more than LONG words."""
-    cuts = [0, *(found.end() for found in BREAK.finditer(text)), len(text)]
-    pieces = []
-    for a, b in zip(cuts, cuts[1:]):
-        if text.count(" ", a, b) > LONG:
-            pieces += CLAUSE.split(text[a:b])
-        elif a < b:
-            pieces.append(text[a:b])
-    return pieces
+STOPS = np.zeros(0x110000, bool)
+STOPS[[ord(stop) for stop in ".!?。！？｡"]] = True
 
 
 def word_starts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -67,22 +48,40 @@ def word_starts(text: str) -> tuple[np.ndarray, np.ndarray]:
     return chars, np.flatnonzero(starts)
 
 
-def anchored(text: str | None) -> tuple[np.ndarray, ...]:
-    """The words' hashes; then, for windows in a row that share an anchor, its key, the first window and the end."""
+def sentences(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The words' hashes, and the numbers of the words that begin a sentence, with the number of words last."""
     chars, starts = word_starts(text or "")
-    n_windows = len(starts) - WORDS + 1
-    if n_windows < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(1, np.int64)
     words = run_hashes(VALUES[chars], starts, np.append(starts[1:], len(chars)))
-    at = np.arange(len(words) - GRAM + 1)
-    grams = run_hashes(words, at, at + GRAM)
-    least, anchors = grams[:n_windows].copy(), at[:n_windows].copy()
-    for k in range(1, WORDS - GRAM + 1):
-        less = grams[k : k + n_windows] < least
-        np.copyto(least, grams[k : k + n_windows], where=less)
-        np.copyto(anchors, at[k : k + n_windows], where=less)
-    firsts = np.flatnonzero(np.diff(anchors, prepend=-1))
-    return words, mixed(least[firsts]), firsts, np.append(firsts[1:], n_windows)
+    last = np.maximum.accumulate(np.where(KINDS[chars] != BLANK, np.arange(len(chars)), 0))
+    lines = np.cumsum(chars == ord("\n"))
+    begins = np.ones(len(words), bool)
+    begins[1:] = STOPS[chars[last[starts[1:] - 1]]] | (lines[starts[1:]] > lines[starts[:-1]])
+
+    n_windows = len(words) - LONGEST + 1
+    if n_windows > 0:
+        keys = mixed(words + np.append(np.uint64(0), mixed(words[:-1])))
+        keys[begins] = np.iinfo(np.uint64).max
+        least, places = keys[:n_windows].copy(), np.arange(n_windows)
+        for k in range(1, LONGEST):
+            less = keys[k : k + n_windows] < least
+            np.copyto(least, keys[k : k + n_windows], where=less)
+            np.copyto(places, np.arange(k, k + n_windows), where=less)
+        sentence = np.cumsum(begins)
+        begins[places[sentence[LONGEST - 1 :] == sentence[:n_windows]]] = True
+    return words, np.append(np.flatnonzero(begins), len(words))
+
+
+def runs(borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each run of sentences, and the one behind it; the text's last sentences make one too."""
+    if borders[-1] < WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    starts = borders[: np.searchsorted(borders, borders[-1] - WORDS, "right")]
+    ends = borders[np.searchsorted(borders, starts + WORDS)]
+    if ends[-1] < borders[-1]:
+        starts, ends = np.append(starts, starts[-1]), np.append(ends, borders[-1])
+    return starts, ends
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -90,18 +89,19 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     "Earlier" is a smaller doc_id, or an earlier place in the same document;
     a null doc_id is the smallest.  What remains of a text is unchanged, and
-    a text that only repeats becomes empty.  Texts without repeats, empty and
-    null ones stay as they are.  Rows that repeat a doc_id and its text count
-    as one document.  Adds n_removed, the number of words removed.
+    a text that only repeats becomes empty.  Texts without repeats, those of
+    fewer than WORDS words, empty and null ones stay as they are.  Rows that
+    repeat a doc_id and its text count as one document.  Adds n_removed, the
+    number of words removed.
     """
-    keyed = docs.select(F.struct("*").alias("row"), F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key")).alias("doc"))
-    texts = docs.select("doc_id", F.xxhash64("text"), "text")
-    found = stored(texts.mapInArrow(_runs(_repeated_anchors(texts)), RUNS), "repeated-runs")
+    doc = F.struct(F.col("doc_id").cast("long").alias("id"), F.hash("text").alias("text_key"))
+    found = stored(docs.select(doc["id"].alias("id"), doc["text_key"].alias("text_key"), "text").mapInArrow(_runs, RUNS), "sentence-runs")
 
     place = F.struct("id", "text_key", "start")
     first = found.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Written first, so that both sides of the join come straight from a shuffle and a frequent run can be split.
     spans = (
-        found.join(first, "run")
+        found.join(stored(first, "first-runs"), "run")
         .where(place != F.col("first"))
         .groupBy(F.struct("id", "text_key").alias("doc"))
         .agg(F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("spans"))
@@ -112,67 +112,31 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         out = [_without(text.as_py(), some.values.to_numpy() if some.is_valid else None) for text, some in zip(texts, spans)]
         return pa.array(out, pa.struct([("text", pa.string()), ("n_removed", pa.int32())]))
 
-    joined = keyed.join(spans, "doc", "left").select("row", "spans")
+    joined = docs.select(F.struct("*").alias("row"), doc.alias("doc")).join(spans, "doc", "left").select("row", "spans")
     cleaned = joined.select("row", removed("row.text", "spans").alias("cleaned"))
     columns = [F.col(f"row.`{c}`") if c != "text" else F.col("cleaned.text") for c in docs.columns if c != "n_removed"]
     return cleaned.select(*columns, "cleaned.n_removed")
 
 
-def _repeated_anchors(texts: DataFrame) -> Broadcast:
-    """Bits of the anchors that occur again, and of those among them whose windows differ."""
-    seen = texts.select("text").mapInArrow(_anchors, "anchor long, windows int").groupBy("anchor")
-    again = seen.agg(F.count("*").alias("n"), (F.min("windows") != F.max("windows")).alias("differ")).where("n > 1")
-    slot = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63))")
-    bits = again.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit), F.bit_or(F.when(F.col("differ"), bit).otherwise(F.lit(0))))
-    at, *columns = (column.to_numpy() for column in bits.toArrow().columns)
-    filters = np.zeros((2, 1 << FILTER_BITS - 6), np.int64)
-    filters[:, at] = columns
-    return texts.sparkSession.sparkContext.broadcast(filters.view(np.uint64))
+RUNS = "run long, id long, text_key int, start int, end int"
 
 
-def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        anchors, windows = [], []
-        for text in batch.column(0):
-            words, keys, firsts, ends = anchored(text.as_py())
-            anchors.append(keys)
-            windows.append(run_hashes(words, firsts, ends + WORDS - 1))
-        if anchors:
-            columns = [np.concatenate(anchors).view(np.int64), np.concatenate(windows).astype(np.uint32).view(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["anchor", "windows"])
-
-
-RUNS = "run long, id long, text_key long, start int, end int"
-
-
-def _runs(shared: Broadcast) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Finds the runs that may repeat: single windows if others with their anchor differ, else all of an anchor's as one."""
-
-    def found(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words, keys, firsts, ends = anchored(text)
-        slots = keys >> np.uint64(64 - FILTER_BITS)
-        repeated, single = ((bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool) for bits in shared.value)
-        windows = np.flatnonzero(np.repeat(single, ends - firsts))
-        whole = repeated & ~single
-        starts, ends = np.append(firsts[whole], windows), np.append(ends[whole], windows + 1) + WORDS - 1
-        return run_hashes(words, starts, ends), starts, ends
-
-    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            each = [found(text.as_py()) for text in batch.column(2)]
-            if not each:
-                continue
+        each = []
+        for text in batch.column(2):
+            words, borders = sentences(text.as_py())
+            starts, ends = runs(borders)
+            each.append((run_hashes(words, starts, ends), starts, ends))
+        if each:
             rows = np.repeat(np.arange(len(each)), [len(hashes) for hashes, _, _ in each])
             hashes, starts, ends = (np.concatenate(some) for some in zip(*each))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), batch.column(0).cast(pa.int64()).take(rows), batch.column(1).take(rows)]
+                [pa.array(hashes.view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows)]
                 + [pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
                 names=["run", "id", "text_key", "start", "end"],
             )
 
-    return runs
-
 
 def _without(text: str | None, spans: np.ndarray | None) -> dict:
     """``text`` without its words from each span's upper 32 bits up to its lower ones."""
@@ -182,12 +146,9 @@ def _without(text: str | None, spans: np.ndarray | None) -> dict:
     steps = np.zeros(len(starts) + 1, np.int64)
     np.add.at(steps, spans >> 32, 1)
     np.add.at(steps, spans & 0xFFFFFFFF, -1)
-    edges = np.flatnonzero(np.diff(np.cumsum(steps) > 0, prepend=False))
-    borders = np.searchsorted(starts, np.cumsum([0, *map(len, sentences(text))]))
-    kept, done, n_removed = [], 0, 0
-    for start, end in edges.reshape(-1, 2):
-        after, before = borders[np.searchsorted(borders, start)], borders[np.searchsorted(borders, end, "right") - 1]
-        start, end = after if after <= start + JOINT else start, before if before >= end - JOINT else end
+    edges = np.flatnonzero(np.diff(np.cumsum(steps) > 0, prepend=False)).reshape(-1, 2)
+    kept, done = [], 0
+    for start, end in edges:
         kept.append(text[done : starts[start] if start else 0])
-        done, n_removed = starts[end] if end < len(starts) else len(text), n_removed + int(end - start)
-    return {"text": "".join(kept) + text[done:], "n_removed": n_removed}
+        done = starts[end] if end < len(starts) else len(text)
+    return {"text": "".join(kept) + text[done:], "n_removed": int((edges[:, 1] - edges[:, 0]).sum())}
