@@ -1,9 +1,12 @@
 """Quality rules, URL verdicts, lattice scores and the pipeline, on rows made here."""
 
+import base64
+import itertools
 import math
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -81,6 +84,28 @@ def test_lattice_holds_long_pieces():
         assert pieces.score([word], pieces.first_scores)[0] >= whole
 
 
+def test_first_and_later_pieces_share_one_each():
+    pieces = lattice(RANKS)
+    scores, end = pieces.log_shares(1.0 + np.arange(len(pieces.pieces)) % 5, 1000.0)
+    first, later = np.exp(scores[pieces.opening]).sum(), np.exp(scores[~pieces.opening]).sum()
+    empty = math.exp(scores[pieces.pieces.index(b" ")]) * (1 - later)
+    assert first == pytest.approx(1) and math.exp(end) == pytest.approx((1 - later) / (1 - empty))
+
+
+def test_probabilities_of_all_words_come_to_one(spark, tmp_path):
+    tokens = [bytes([i]) for i in range(256)] + [b" a", b"ab", b" ab", b"ba", b"bc", b" bad"]
+    ranks = tmp_path / "ranks"
+    ranks.write_text("".join(f"{base64.b64encode(token).decode()} {i}\n" for i, token in enumerate(tokens)))
+    words = ["".join(letters) for n in range(1, 6) for letters in itertools.product("abcde", repeat=n)]
+    learned = [word for i, word in enumerate(words) if len(word) < 4 and i % 3]
+    rows = [(0, " ".join(learned), False), (1, "", True)] + [(i, word, True) for i, word in enumerate(words, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(2)
+    scores = {r.doc_id: r.score for r in score_documents(docs, str(ranks)).collect()}
+    end = 10 ** scores[1]
+    # Words of more than five letters or with other bytes have the rest, nearly a fifth.
+    assert 0.75 < end + sum(10 ** scores[i] / end for i in range(2, len(words) + 2)) <= 1 + 1e-9
+
+
 def test_scores_and_base(spark):
     texts = ["the cat sat on The mat", "the dog", None, "", "a cat and a dog", "x" * 3000, "unseen nation"]
     rows = [(i, text, i == 6) for i, text in enumerate(texts)] + [(None, "the dog", None)]

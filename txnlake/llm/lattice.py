@@ -10,6 +10,10 @@ expectation-maximisation over the distinct words of the training texts fit
 them to the corpus.  A word that training texts hold is also a piece of its
 own, with its frequency there; the share of distinct words among all tells how
 often a word is spelled from smaller pieces instead (Witten-Bell smoothing).
+
+A word's first piece holds the blank before it, and no other piece does.  So
+first pieces have one distribution, and later pieces and the word's end another:
+together the probabilities of all words come to 1.
 """
 
 from __future__ import annotations
@@ -50,8 +54,8 @@ class Lattice:
         fits = [i for i, token in enumerate(tokens) if len(token) == 1 or self._usable(token)]
         self.pieces = [tokens[i] for i in fits]
         self.sizes = sorted({len(piece) for piece in self.pieces})
-        self.first_scores = np.log(1 / (np.array(fits) + 100.0))
-        self.first_scores -= np.log(np.exp(self.first_scores).sum())
+        self.opening = np.array([piece[:1] == b" " for piece in self.pieces])
+        self.first_scores = self.log_shares(1 / (np.array(fits) + 100.0), 0.0)[0]
         hashes = np.zeros(len(fits), np.uint64)
         for i, piece in enumerate(self.pieces):
             hashes[i] = functools.reduce(lambda h, byte: (h * int(STEP) + byte + 1) % 2**64, piece, 0)
@@ -65,6 +69,16 @@ class Lattice:
         """Whether a lower-cased word behind one blank can hold the token."""
         return token == token.translate(LOWER) and len(token.split()) == 1 and not token[1:].count(b" ") and not token[-1:].isspace()
 
+    def log_shares(self, times: np.ndarray, n_words: float) -> tuple[np.ndarray, float]:
+        """Log-probabilities of the pieces, from how often each occurs in ``n_words`` words, and of a word's end.
+
+        The end's allows for the blank alone, which is a piece but no word.
+        """
+        later = times[~self.opening].sum() + n_words
+        scores = np.log(times / np.where(self.opening, times[self.opening].sum(), later))
+        end = n_words / later
+        return scores, float(np.log(end / (1 - end * np.exp(scores[self.pieces.index(b" ")])))) if end else 0.0
+
     @staticmethod
     def _slot(hashes: np.ndarray) -> np.ndarray:
         return (mixed(hashes) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
@@ -252,8 +266,7 @@ def _fitted(counts: DataFrame, ranks_path: str, passes: int) -> tuple[np.ndarray
         found = words.mapInArrow(expect, "piece long, times double").groupBy("piece").agg(F.sum("times"))
         for piece, expected in found.collect():
             times[piece] += expected
-        events = times.sum() + n_words + 0.1
-        scores, stop = np.log(times / events), float(np.log((n_words + 0.1) / events))
+        scores, stop = lattice(ranks_path).log_shares(times, n_words + 0.1)
     return scores, stop
 
 
