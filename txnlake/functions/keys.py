@@ -26,7 +26,9 @@ def surrogate_key(cols: Sequence[Column | str], precision: int = DEFAULT_KEY_PRE
         v = F.col(c) if isinstance(c, str) else c
         scaled = F.round(v * F.lit(scale), 0)
         finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-        parts.append(F.when(finite, scaled.try_cast("decimal(38,0)").cast("string")))
+        # Whatever no decimal holds is a whole number already.
+        huge = F.concat(F.replace(F.format_number(v.cast("double"), 0), F.lit(","), F.lit("")), F.lit("0" * precision))
+        parts.append(F.when(finite, F.coalesce(scaled.try_cast("decimal(38,0)").cast("string"), huge)))
     joined = F.concat_ws("|", *parts)
     any_missing = F.greatest(*[p.isNull().cast("int") for p in parts]) == 1
     digest = F.substring(F.md5(joined), 1, KEY_HEX_DIGITS)
