@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from txnlake.plans.stream_queries import bronze_job_query
 from txnlake.schema import BRONZE_SCHEMA, TOPIC_SCHEMA
 from txnlake.sources.tables import bronze_scan
 from txnlake.sources.topic import Topic
@@ -55,3 +56,12 @@ def test_ingest_keeps_tombstones_and_repeats(spark, scratch):
     run_bronze_ingest(spark, topic, target)
     rows = bronze_scan(spark, target.table)
     assert rows.count() == 4 and rows.filter(F.col("value").isNull()).count() == 2
+
+
+def test_topic_table_of_several_files_lands_whole(spark, scratch):
+    for part in range(3):
+        _write_records(spark, os.path.join(scratch, "topic_records.parquet"), part, range(20))
+    rows = bronze_job_query(spark, scratch)
+    assert sorted(map(tuple, rows.select("_kafka_partition", "_kafka_offset").collect())) == [
+        (part, offset) for part in range(3) for offset in range(20)
+    ]

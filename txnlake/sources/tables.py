@@ -55,6 +55,11 @@ def _folder(spark: SparkSession, path: str):
     return handle.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), handle
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, entry = _folder(spark, path)
+    return files.exists(entry) and files.getFileStatus(entry).isDirectory()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     files, folder = _folder(spark, path)
     files.mkdirs(folder)
