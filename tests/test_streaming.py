@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from txnlake.plans.stream_queries import bronze_job_query
+from txnlake.plans.stream_queries import bronze_job_query, event_stream_source_query
 from txnlake.schema import BRONZE_SCHEMA, TOPIC_SCHEMA
 from txnlake.sources.tables import bronze_scan
 from txnlake.sources.topic import Topic
@@ -65,3 +65,12 @@ def test_topic_table_of_several_files_lands_whole(spark, scratch):
     assert sorted(map(tuple, rows.select("_kafka_partition", "_kafka_offset").collect())) == [
         (part, offset) for part in range(3) for offset in range(20)
     ]
+
+
+def test_topic_table_of_several_files_streams_unchanged(spark, scratch):
+    table = os.path.join(scratch, "topic_records.parquet")
+    for part, value in enumerate((b"{}", None, b"not json")):
+        _write_records(spark, table, part, range(20), value)
+    rows = event_stream_source_query(spark, scratch)
+    assert rows.columns == TOPIC_SCHEMA.fieldNames()
+    assert sorted(map(str, rows.collect())) == sorted(map(str, spark.read.parquet(table).collect()))
